@@ -68,7 +68,7 @@ _PAIRED = """, paired AS (
   WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY ts_ms, partition, "offset")
 )"""
 
-_SEGMENTS = (
+SEGMENTS_CTE = (
     _PAIRED
     + f""", segments AS (
   SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key,
@@ -100,7 +100,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id, ts_ms
       FROM valid)
 WHERE rn = 1"""
 
-TOPIC_BATCH_SEGMENTS_SQL = PARSED_MESSAGES_SQL + _SEGMENTS + """
+TOPIC_BATCH_SEGMENTS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
 SELECT * FROM segments"""
 
 READINGS_WITH_PREVIOUS_POINT_SQL = PARSED_MESSAGES_SQL + _PAIRED + """
@@ -132,13 +132,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY traj_id, ts_ms
                                    ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn FROM arr)
 WHERE rn = 1"""
 
-TOPIC_TOP_DISTANCE_SQL = PARSED_MESSAGES_SQL + _SEGMENTS + """
+TOPIC_TOP_DISTANCE_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY distance_m DESC, user_id, traj_id) AS INTEGER) AS rank,
        user_id, traj_id, distance_m
 FROM (SELECT user_id, traj_id, sum(distance_m) AS distance_m FROM segments GROUP BY ALL)
 ORDER BY rank LIMIT 10"""
 
-TOPIC_TOP_DURATION_SQL = PARSED_MESSAGES_SQL + _SEGMENTS + """
+TOPIC_TOP_DURATION_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY duration_ms DESC, user_id, traj_id) AS INTEGER) AS rank,
        user_id, traj_id, duration_ms
 FROM (SELECT user_id, traj_id, CAST(sum(elapsed_ms) AS BIGINT) AS duration_ms FROM segments GROUP BY ALL)
@@ -155,13 +155,13 @@ SELECT user_id, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, count(*) AS
        count(DISTINCT traj_id) AS n_trajectories
 FROM valid GROUP BY user_id"""
 
-TRAJECTORY_SUMMARY_SQL = PARSED_MESSAGES_SQL + _SEGMENTS + """
+TRAJECTORY_SUMMARY_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
 SELECT *, CASE WHEN duration_ms <> 0 THEN distance_m / (duration_ms / 1000.0) END AS mean_speed_mps
 FROM (SELECT user_id, traj_id, count(*) AS n_points, min(ts_ms) AS start_ts_ms, max(ts_ms) AS end_ts_ms,
              sum(distance_m) AS distance_m, CAST(sum(elapsed_ms) AS BIGINT) AS duration_ms
       FROM segments GROUP BY ALL)"""
 
-USER_DAILY_DISTANCE_SQL = PARSED_MESSAGES_SQL + _SEGMENTS + """
+USER_DAILY_DISTANCE_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
 SELECT user_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, sum(distance_m) AS distance_m,
        CAST(sum(elapsed_ms) AS BIGINT) AS moving_ms, count(DISTINCT traj_id) AS n_trajectories
 FROM segments GROUP BY ALL"""
