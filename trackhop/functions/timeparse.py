@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The exact shape accepted: four-digit year, two-digit month, day, hour, minute, second.
+_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
 def strict_utc_millis(date: Column, time: Column) -> Column:
@@ -17,11 +17,9 @@ def strict_utc_millis(date: Column, time: Column) -> Column:
     offset is part of the parsed text, so the session time zone plays no part.
     Dates before 1970 give negative values.
     """
-    shaped = date.rlike(_DATE_RE) & time.rlike(_TIME_RE)
-    ts = F.try_to_timestamp(
-        F.concat(date, F.lit("T"), time, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")
-    )
-    return F.when(shaped, F.unix_millis(ts))
+    text = F.concat(date, F.lit("T"), time, F.lit("Z"))
+    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    return F.when(text.rlike(_INSTANT_RE), F.unix_millis(ts))
 
 
 def utc_day(ts_ms: Column) -> Column:

@@ -23,14 +23,23 @@ INVALID_ALTITUDE_REASON = "invalid_altitude"
 PARSED_COLUMNS = ("user_id", "traj_id", "lat", "lon", "alt", "ts_ms", "n_fields", "reason")
 
 
+# Largest finite double; NaN and infinities compare above it.
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
+def is_finite(d: Column) -> Column:
+    """True for a finite double, false for NaN or an infinity, null for null."""
+    return F.abs(d) <= F.lit(_MAX_DOUBLE)
+
+
 def finite_double(s: Column) -> Column:
     """``s`` as a double, null when it is not a number or not finite."""
     d = s.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(is_finite(d), d)
 
 
-def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the typed fields of each feed line and a ``reason``.
+def parse_columns(line: Column) -> dict[str, Column]:
+    """The typed fields of a feed line and its ``reason``, as expressions.
 
     ``reason`` is null for a valid reading, ``'malformed'`` when the line has
     fewer than 9 fields, an empty user or trajectory id, a non-finite
@@ -39,34 +48,45 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     altitude is -777. Malformed wins when both apply. Nothing here fails on
     bad input: every field is parsed with ``try_`` functions.
     """
-    f = split_fields(F.col(line_col))
-    out = df.withColumns(
-        {
-            "user_id": F.when(F.length(field(f, 0)) > 0, field(f, 0)),
-            "traj_id": F.when(F.length(field(f, 1)) > 0, field(f, 1)),
-            "lat": finite_double(field(f, 2)),
-            "lon": finite_double(field(f, 3)),
-            "alt": finite_double(field(f, 5)),
-            "ts_ms": strict_utc_millis(field(f, 7), field(f, 8)),
-            "n_fields": F.coalesce(F.size(f), F.lit(0)).cast("int"),
-        }
-    )
+    f = split_fields(line)
+    alt = field(f, 5).try_cast("double")
     well_formed = (
-        (F.col("n_fields") >= 9)
-        & F.col("user_id").isNotNull()
-        & F.col("traj_id").isNotNull()
-        & F.col("lat").isNotNull()
-        & F.col("lon").isNotNull()
-        & F.col("alt").isNotNull()
-        & F.col("ts_ms").isNotNull()
-        & (F.col("ts_ms") >= 0)
+        (F.size(f) >= 9)
+        & (F.length(field(f, 0)) > 0)
+        & (F.length(field(f, 1)) > 0)
+        & is_finite(field(f, 2).try_cast("double"))
+        & is_finite(field(f, 3).try_cast("double"))
+        & is_finite(alt)
+        & (strict_utc_millis(field(f, 7), field(f, 8)) >= 0)
     )
     reason = (
         F.when(~F.coalesce(well_formed, F.lit(False)), F.lit(MALFORMED))
-        .when(F.col("alt") == F.lit(INVALID_ALTITUDE), F.lit(INVALID_ALTITUDE_REASON))
+        .when(alt == F.lit(INVALID_ALTITUDE), F.lit(INVALID_ALTITUDE_REASON))
         .otherwise(F.lit(None).cast("string"))
     )
-    return out.withColumn("reason", reason)
+    return {
+        "user_id": F.when(F.length(field(f, 0)) > 0, field(f, 0)),
+        "traj_id": F.when(F.length(field(f, 1)) > 0, field(f, 1)),
+        "lat": finite_double(field(f, 2)),
+        "lon": finite_double(field(f, 3)),
+        "alt": finite_double(field(f, 5)),
+        "ts_ms": strict_utc_millis(field(f, 7), field(f, 8)),
+        "n_fields": F.coalesce(F.size(f), F.lit(0)).cast("int"),
+        "reason": reason,
+    }
+
+
+def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add the typed fields of each feed line and a ``reason`` (see :func:`parse_columns`).
+
+    The fields are produced by a generator that yields one struct per line.
+    Filters on the result (``reason IS NULL``) then apply to the parsed
+    values: the optimizer cannot push them below a generator, so each line is
+    decoded, split and parsed once instead of once per condition.
+    """
+    cols = parse_columns(F.col(line_col))
+    one = F.array(F.struct(*[e.alias(n) for n, e in cols.items()]))
+    return df.select("*", F.inline(one))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -41,14 +41,28 @@ def read_table(
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that Spark reads in fewer tasks than it has cores.
+
+    A small table stored as one row group is read by a single task; parsing
+    it then runs on one core. Such input is dealt round-robin over the cores
+    first. A large table already has a task per file split and is returned
+    unchanged, so this never adds a shuffle of big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed topic: one row per delivered message, copies included."""
-    return read_table(spark, table_path(folder, "feed_messages"), schemas.FEED_MESSAGES)
+    return spread(read_table(spark, table_path(folder, "feed_messages"), schemas.FEED_MESSAGES))
 
 
 def track_files(spark: SparkSession, folder: str) -> DataFrame:
     """The track-file archive as a table of (path, modified_at, length, content)."""
-    return read_table(spark, table_path(folder, "track_files"), schemas.TRACK_FILES)
+    return spread(read_table(spark, table_path(folder, "track_files"), schemas.TRACK_FILES))
 
 
 def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
