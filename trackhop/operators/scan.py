@@ -43,6 +43,17 @@ def _bucketed(df: DataFrame, by: Sequence[str], order: Sequence[str], bucket_ms:
     )
 
 
+def _join_on_buckets(big: DataFrame, small: DataFrame, part: Sequence[str], how: str) -> DataFrame:
+    """Join the per-bucket table onto the rows, null keys matching null keys.
+
+    Null-safe equality also keeps the optimizer from adding not-null filters
+    to one side only, so both sides start from the same shuffle of the input.
+    """
+    renamed = small.withColumnsRenamed({c: f"_k_{c}" for c in part})
+    cond = [big[c].eqNullSafe(renamed[f"_k_{c}"]) for c in part]
+    return big.join(renamed, cond, how).drop(*[f"_k_{c}" for c in part])
+
+
 def previous_within(
     df: DataFrame,
     by: Sequence[str],
@@ -80,7 +91,7 @@ def previous_within(
     wb = Window.partitionBy(*by).orderBy(_B)
     carry = last.select(*part, F.lag("_last").over(wb).alias("_carry"))
 
-    joined = scanned.join(carry, part, "left")
+    joined = _join_on_buckets(scanned, carry, part, "left")
     first = F.col("_bucket_first")
     out = joined.withColumns(
         {
@@ -113,7 +124,7 @@ def rank_within(
     counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
-    out = numbered.join(offsets, part, "inner")
+    out = _join_on_buckets(numbered, offsets, part, "inner")
     return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop(
         _B, "_rn", "_off"
     )
@@ -136,7 +147,7 @@ def running_max_before(
     maxima = keyed.groupBy(*part).agg(F.max(col).alias("_m"))
     wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select(*part, F.max("_m").over(wb).alias("_carry"))
-    out = scanned.join(carry, part, "left")
+    out = _join_on_buckets(scanned, carry, part, "left")
     return out.withColumn(name, F.greatest(F.col("_inner"), F.col("_carry"))).drop(
         _B, "_inner", "_carry"
     )

@@ -81,3 +81,17 @@ SELECT coalesce(a.user_id, t.user_id) AS user_id, coalesce(a.traj_id, t.traj_id)
        CASE WHEN coalesce(n_archive, 0) = 0 THEN 'topic_only' WHEN coalesce(n_topic, 0) = 0 THEN 'archive_only'
             WHEN n_archive = n_topic THEN 'equal' ELSE 'different' END AS status
 FROM a FULL OUTER JOIN t ON a.user_id = t.user_id AND a.traj_id = t.traj_id"""
+
+FEED_FILES_STREAM_SEGMENTS_SQL = ARCHIVE_LINES_SQL + f""", fed AS (
+  SELECT *, row_number() OVER (ORDER BY ts_ms, user_id, traj_id, path, line_no) AS position FROM kept
+), paired AS (
+  SELECT *, coalesce(lag(lat) OVER w, lat) AS prev_lat, coalesce(lag(lon) OVER w, lon) AS prev_lon,
+         coalesce(lag(ts_ms) OVER w, ts_ms) AS prev_ts_ms
+  FROM fed WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY position)
+)
+SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key, user_id, traj_id,
+       prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {_HAV} AS distance_m,
+       greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms, position
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, traj_id, ts_ms, prev_ts_ms ORDER BY position DESC) AS rn
+      FROM paired)
+WHERE rn = 1"""
