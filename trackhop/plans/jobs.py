@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackhop.operators.parse import feed_line
 from trackhop.operators.upsert import upsert
 from trackhop.plans import archive as AR
 from trackhop.plans import store as S
@@ -94,9 +93,8 @@ def feed_files_stream_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch read of the feed files in ``folder`` with positions and parsed fields."""
-    lines = read_feed(spark, folder)
-    return lines.withColumn("line", feed_line(F.col("line")))
+    """Batch read of the feed files in ``folder``: (path, position, line), lines as written."""
+    return read_feed(spark, folder)
 
 
 def run_daily_upsert(spark: SparkSession, folder: str, store_root: str) -> list[int]:

@@ -61,10 +61,10 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New feed files below ``folder`` as a stream of (path, position, line)."""
-    r = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    r = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = r.text(f"{folder.rstrip('/')}/*{FEED_SUFFIX}*")
+    df = r.text(f"{folder.rstrip('/')}/*{FEED_SUFFIX}*", wholetext=True)
     return feed_lines(_files(df))
 
 
