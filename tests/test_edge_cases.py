@@ -105,3 +105,24 @@ def test_sample_time_and_key(spark):
     r = readings_table(parse_messages(messages(spark, [SAMPLE])).filter(F.col("reason").isNull())).first()
     assert r["ts_ms"] == 1224730384000
     assert r["row_key"] == "000|9223370812124391807"
+
+
+def test_idle_gap_starts_a_trajectory_afresh(spark, tmp_dir):
+    from datetime import timedelta
+
+    from tests.helpers import BASE
+    from trackhop import schemas
+
+    # Made-up readings: one trajectory, the third arrival two hours after the second.
+    lines = [equator_line("a", "20260302000000", s, lon) for s, lon in ((0, 0.0), (10, 0.001), (7210, 0.002))]
+    arrivals = [BASE, BASE + timedelta(seconds=10), BASE + timedelta(hours=2, seconds=10)]
+    rows = [(None, ln.encode(), "t", 0, i, t, 0) for i, (ln, t) in enumerate(zip(lines, arrivals))]
+    path = f"{tmp_dir}/topic"
+    spark.createDataFrame(rows, schemas.FEED_MESSAGES).write.parquet(path)
+    run = IngestRun(f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    start_ingest(topic_source(spark, path), run, idle_timeout_ms=30 * 60 * 1000).awaitTermination()
+    seg = {r["ts_ms"] - r["prev_ts_ms"] for r in read_segments(spark, run.out).collect()}
+    assert seg == {0, 10000}
+    run2 = IngestRun(f"{tmp_dir}/out2", f"{tmp_dir}/ck2")
+    start_ingest(topic_source(spark, path), run2).awaitTermination()
+    assert _totals(read_segments(spark, run2.out))[2] == 7210000
