@@ -30,6 +30,8 @@ CASES = [
     (T.message_key_skew, Q.MESSAGE_KEY_SKEW_SQL),
     (T.topic_to_feed, Q.TOPIC_TO_FEED_SQL),
     (T.rekey_topic, Q.REKEY_TOPIC_SQL),
+    (T.segment_speed_outliers, Q.SEGMENT_SPEED_OUTLIERS_SQL),
+    (T.trajectory_gaps, Q.TRAJECTORY_GAPS_SQL),
 ]
 
 

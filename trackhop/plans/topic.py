@@ -338,3 +338,32 @@ def rekey_topic(spark: SparkSession, folder: str) -> DataFrame:
     ranked = rank_within(v, ["key"], ("ts_ms", "timestamp", "partition", "offset"), "key_seq")
     return ranked.select("key", "value", "key_seq")
 
+
+
+# ------------------------------------------------------- movement checks
+
+
+def segment_speed_outliers(spark: SparkSession, folder: str, max_speed_mps: float = 70.0) -> DataFrame:
+    """Segments whose implied speed exceeds ``max_speed_mps``: likely GPS jumps.
+
+    ``speed_mps`` is distance over elapsed time, null when no time elapsed. A
+    hop within one second (elapsed 0) is flagged when it is longer than one
+    second of travel at the limit.
+    """
+    seg = topic_batch_segments(spark, folder)
+    speed = F.when(F.col("elapsed_ms") > 0, F.col("distance_m") * F.lit(1000.0) / F.col("elapsed_ms"))
+    flagged = seg.withColumn("speed_mps", speed).filter(
+        (F.col("speed_mps") > F.lit(max_speed_mps))
+        | ((F.col("elapsed_ms") == 0) & (F.col("distance_m") > F.lit(max_speed_mps)))
+    )
+    return flagged.select(
+        "user_id", "traj_id", "ts_ms", "prev_ts_ms", "distance_m", "elapsed_ms", "speed_mps", "partition", "offset"
+    )
+
+
+def trajectory_gaps(spark: SparkSession, folder: str, min_gap_ms: int = 300_000) -> DataFrame:
+    """Hops of at least ``min_gap_ms`` between consecutive readings: signal loss within a trajectory."""
+    seg = topic_batch_segments(spark, folder).filter(F.col("elapsed_ms") >= F.lit(min_gap_ms))
+    return seg.select(
+        "user_id", "traj_id", "prev_ts_ms", "ts_ms", F.col("elapsed_ms").alias("gap_ms"), "distance_m"
+    )

@@ -216,3 +216,12 @@ REKEY_TOPIC_SQL = PARSED_MESSAGES_SQL + f"""
 SELECT user_id || '|' || traj_id AS key, concat_ws(',', {', '.join(_t(i) for i in range(9))}) AS value,
        row_number() OVER (PARTITION BY user_id, traj_id ORDER BY ts_ms, "timestamp", partition, "offset") AS key_seq
 FROM valid"""
+
+SEGMENT_SPEED_OUTLIERS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
+SELECT user_id, traj_id, ts_ms, prev_ts_ms, distance_m, elapsed_ms, speed_mps, partition, "offset"
+FROM (SELECT *, CASE WHEN elapsed_ms > 0 THEN distance_m * 1000.0 / elapsed_ms END AS speed_mps FROM segments)
+WHERE speed_mps > 70.0 OR (elapsed_ms = 0 AND distance_m > 70.0)"""
+
+TRAJECTORY_GAPS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
+SELECT user_id, traj_id, prev_ts_ms, ts_ms, elapsed_ms AS gap_ms, distance_m
+FROM segments WHERE elapsed_ms >= 300000"""
