@@ -38,7 +38,9 @@ def test_haversine_with_32_bit_coordinates(spark):
 
 
 # Cases: points on the equator in arrival order, one trajectory id. Expected
-# totals after collapsing repeated keys: rows, metres, milliseconds.
+# totals after collapsing repeated keys (rows, metres, milliseconds) for the
+# batch defaults, for the original store's rules (trajectory id alone,
+# arrival order, key (traj_id, ts_ms)) and for the stream.
 SEGMENT_CASES = [
     ("single", "a:0:0", (1, 0.0, 0), (1, 0.0, 0), (1, 0.0, 0)),
     ("in_order", "a:0:0 a:10:0.001 a:20:0.002", (3, 222.390, 20000), (3, 222.390, 20000), (3, 222.390, 20000)),
@@ -57,13 +59,13 @@ def _totals(df):
     return (r["n"], round(r["d"] or 0.0, 3), int(r["e"] or 0))
 
 
-@pytest.mark.parametrize("name,spec,batch,reference,stream", SEGMENT_CASES, ids=[c[0] for c in SEGMENT_CASES])
-def test_segment_rules(spark, tmp_dir, name, spec, batch, reference, stream):
+@pytest.mark.parametrize("name,spec,batch,original,stream", SEGMENT_CASES, ids=[c[0] for c in SEGMENT_CASES])
+def test_segment_rules(spark, tmp_dir, name, spec, batch, original, stream):
     msgs = messages(spark, _lines(spec))
     valid = parse_messages(msgs).filter(F.col("reason").isNull())
     assert _totals(segments_table(valid)) == batch
     ref = arrival_segments(valid, by=("traj_id",), key=("traj_id", "ts_ms"), keep=())
-    assert _totals(ref) == reference
+    assert _totals(ref) == original
     msgs.write.parquet(f"{tmp_dir}/topic")
     run = IngestRun(f"{tmp_dir}/out", f"{tmp_dir}/ck")
     start_ingest(topic_source(spark, f"{tmp_dir}/topic"), run).awaitTermination()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackhop.functions import MAX_LONG, haversine_m, reversed_time_key
+from trackhop.functions import MAX_LONG, haversine_m, reversed_time_key, utc_day
 from trackhop.operators import analytics as A
 from trackhop.operators import keyed as K
 from trackhop.operators.readings import latest_per_key
@@ -246,7 +246,7 @@ def upsert_segments_store(spark: SparkSession, folder: str) -> DataFrame:
 def daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid messages with ``day``, the UTC date of their send time."""
     v = T.distinct_valid(spark, folder)
-    return v.withColumn("day", F.to_date(F.col("timestamp").cast("timestamp_ntz")))
+    return v.withColumn("day", utc_day(F.unix_millis(F.col("timestamp"))))
 
 
 def day_readings(batch: DataFrame) -> DataFrame:
