@@ -32,6 +32,7 @@ CASES = [
     (T.rekey_topic, Q.REKEY_TOPIC_SQL),
     (T.segment_speed_outliers, Q.SEGMENT_SPEED_OUTLIERS_SQL),
     (T.trajectory_gaps, Q.TRAJECTORY_GAPS_SQL),
+    (T.trajectory_stops, Q.TRAJECTORY_STOPS_SQL),
 ]
 
 

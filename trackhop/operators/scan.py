@@ -185,3 +185,25 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str, buckets: int | N
     return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop(
         _B, "_rn", "_off", lead
     )
+
+
+def running_count(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    name: str,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Add ``name``: how many rows of the group up to and including this one have ``flag`` set."""
+    by, order = list(by), list(order)
+    part = [*by, _B]
+    keyed = _bucketed(df, by, order, bucket_ms)
+    one = F.col(flag).cast("bigint")
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = keyed.withColumn("_inner", F.sum(one).over(w))
+    sums = keyed.groupBy(*part).agg(F.sum(one).alias("_s"))
+    wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*part, F.coalesce(F.sum("_s").over(wb), F.lit(0)).alias("_carry"))
+    out = _join_on_buckets(scanned, carry, part, "inner")
+    return out.withColumn(name, (F.col("_inner") + F.col("_carry")).cast("bigint")).drop(_B, "_inner", "_carry")

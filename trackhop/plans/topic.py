@@ -15,7 +15,7 @@ from trackhop.functions import decode_utf8, utc_day
 from trackhop.operators import analytics as A
 from trackhop.operators.parse import MALFORMED, feed_line, parse_messages
 from trackhop.operators.readings import MESSAGE_ID, distinct_messages, readings_table
-from trackhop.operators.scan import global_rank, rank_within, running_max_before
+from trackhop.operators.scan import global_rank, rank_within, running_count, running_max_before
 from trackhop.operators.segments import (
     BY_TRAJ,
     BY_USER_TRAJ,
@@ -367,3 +367,34 @@ def trajectory_gaps(spark: SparkSession, folder: str, min_gap_ms: int = 300_000)
     return seg.select(
         "user_id", "traj_id", "prev_ts_ms", "ts_ms", F.col("elapsed_ms").alias("gap_ms"), "distance_m"
     )
+
+
+def trajectory_stops(
+    spark: SparkSession, folder: str, max_speed_mps: float = 0.5, min_duration_ms: int = 300_000
+) -> DataFrame:
+    """Stops: runs of consecutive still segments lasting at least ``min_duration_ms``.
+
+    A segment is still when its implied speed is at most ``max_speed_mps``
+    (a zero-time hop only when it has zero length). Still segments between
+    two moving ones form one stop, from the previous time of its first
+    segment to the time of its last; its position is the mean of the points.
+    """
+    seg = topic_batch_segments(spark, folder)
+    still = F.coalesce(
+        F.when(F.col("elapsed_ms") > 0, F.col("distance_m") * F.lit(1000.0) / F.col("elapsed_ms") <= F.lit(max_speed_mps)),
+        F.col("distance_m") == F.lit(0.0),
+    )
+    marked = seg.withColumn("_still", still).withColumn("_moving", ~F.col("_still"))
+    numbered = running_count(marked, BY, ("ts_ms", "partition", "offset"), "_moving", "_run")
+    stops = numbered.filter(F.col("_still")).groupBy(*BY, "_run").agg(
+        F.min("prev_ts_ms").alias("start_ts_ms"),
+        F.max("ts_ms").alias("end_ts_ms"),
+        F.count(F.lit(1)).alias("n_segments"),
+        F.avg("lat").alias("lat"),
+        F.avg("lon").alias("lon"),
+        F.sum("distance_m").alias("distance_m"),
+    )
+    stops = stops.withColumn("duration_ms", F.col("end_ts_ms") - F.col("start_ts_ms"))
+    return stops.filter(F.col("duration_ms") >= F.lit(min_duration_ms)).select(
+        *BY, "start_ts_ms", "end_ts_ms", "duration_ms", "n_segments", "lat", "lon", "distance_m"
+    )

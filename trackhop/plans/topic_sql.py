@@ -225,3 +225,18 @@ WHERE speed_mps > 70.0 OR (elapsed_ms = 0 AND distance_m > 70.0)"""
 TRAJECTORY_GAPS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """
 SELECT user_id, traj_id, prev_ts_ms, ts_ms, elapsed_ms AS gap_ms, distance_m
 FROM segments WHERE elapsed_ms >= 300000"""
+
+TRAJECTORY_STOPS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """, marked AS (
+  SELECT *, coalesce(CASE WHEN elapsed_ms > 0 THEN distance_m * 1000.0 / elapsed_ms <= 0.5 END, distance_m = 0) AS still
+  FROM segments
+), runs AS (
+  SELECT *, sum(CASE WHEN still THEN 0 ELSE 1 END) OVER (PARTITION BY user_id, traj_id ORDER BY ts_ms, partition, "offset"
+                                                          ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked
+), stops AS (
+  SELECT user_id, traj_id, run, min(prev_ts_ms) AS start_ts_ms, max(ts_ms) AS end_ts_ms, count(*) AS n_segments,
+         avg(lat) AS lat, avg(lon) AS lon, sum(distance_m) AS distance_m
+  FROM runs WHERE still GROUP BY ALL
+)
+SELECT user_id, traj_id, start_ts_ms, end_ts_ms, end_ts_ms - start_ts_ms AS duration_ms, n_segments, lat, lon, distance_m
+FROM stops WHERE end_ts_ms - start_ts_ms >= 300000"""
