@@ -370,7 +370,7 @@ def trajectory_gaps(spark: SparkSession, folder: str, min_gap_ms: int = 300_000)
 
 
 def trajectory_stops(
-    spark: SparkSession, folder: str, max_speed_mps: float = 0.5, min_duration_ms: int = 300_000
+    spark: SparkSession, folder: str, max_speed_mps: float = 1.0, min_duration_ms: int = 120_000
 ) -> DataFrame:
     """Stops: runs of consecutive still segments lasting at least ``min_duration_ms``.
 

@@ -227,7 +227,7 @@ SELECT user_id, traj_id, prev_ts_ms, ts_ms, elapsed_ms AS gap_ms, distance_m
 FROM segments WHERE elapsed_ms >= 300000"""
 
 TRAJECTORY_STOPS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """, marked AS (
-  SELECT *, coalesce(CASE WHEN elapsed_ms > 0 THEN distance_m * 1000.0 / elapsed_ms <= 0.5 END, distance_m = 0) AS still
+  SELECT *, coalesce(CASE WHEN elapsed_ms > 0 THEN distance_m * 1000.0 / elapsed_ms <= 1.0 END, distance_m = 0) AS still
   FROM segments
 ), runs AS (
   SELECT *, sum(CASE WHEN still THEN 0 ELSE 1 END) OVER (PARTITION BY user_id, traj_id ORDER BY ts_ms, partition, "offset"
@@ -239,4 +239,4 @@ TRAJECTORY_STOPS_SQL = PARSED_MESSAGES_SQL + SEGMENTS_CTE + """, marked AS (
   FROM runs WHERE still GROUP BY ALL
 )
 SELECT user_id, traj_id, start_ts_ms, end_ts_ms, end_ts_ms - start_ts_ms AS duration_ms, n_segments, lat, lon, distance_m
-FROM stops WHERE end_ts_ms - start_ts_ms >= 300000"""
+FROM stops WHERE end_ts_ms - start_ts_ms >= 120000"""
