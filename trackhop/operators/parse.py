@@ -38,8 +38,10 @@ def finite_double(s: Column) -> Column:
     return F.when(is_finite(d), d)
 
 
-def parse_columns(line: Column) -> dict[str, Column]:
-    """The typed fields of a feed line and its ``reason``, as expressions.
+def parse_columns(f: Column) -> dict[str, Column]:
+    """The typed fields of a split feed line and its ``reason``, as expressions.
+
+    ``f`` is the line split on commas (:func:`trackhop.functions.split_fields`).
 
     ``reason`` is null for a valid reading, ``'malformed'`` when the line has
     fewer than 9 fields, an empty user or trajectory id, a non-finite
@@ -48,7 +50,6 @@ def parse_columns(line: Column) -> dict[str, Column]:
     altitude is -777. Malformed wins when both apply. Nothing here fails on
     bad input: every field is parsed with ``try_`` functions.
     """
-    f = split_fields(line)
     alt = field(f, 5).try_cast("double")
     well_formed = (
         (F.size(f) >= 9)
@@ -79,14 +80,16 @@ def parse_columns(line: Column) -> dict[str, Column]:
 def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the typed fields of each feed line and a ``reason`` (see :func:`parse_columns`).
 
-    The fields are produced by a generator that yields one struct per line.
-    Filters on the result (``reason IS NULL``) then apply to the parsed
-    values: the optimizer cannot push them below a generator, so each line is
-    decoded, split and parsed once instead of once per condition.
+    Each line is split once into an array column; a generator then yields
+    one struct of parsed fields per line. Filters on the result (``reason IS
+    NULL``) apply to the parsed values: the optimizer cannot push them below a
+    generator, so each line is decoded, split and parsed once instead of once
+    per condition.
     """
-    cols = parse_columns(F.col(line_col))
+    split = df.withColumn("_fields", split_fields(F.col(line_col)))
+    cols = parse_columns(F.col("_fields"))
     one = F.array(F.struct(*[e.alias(n) for n, e in cols.items()]))
-    return df.select("*", F.inline(one))
+    return split.select("*", F.inline(one)).drop("_fields")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
