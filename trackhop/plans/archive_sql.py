@@ -1,6 +1,6 @@
 """DuckDB statements of what the archive jobs return, used as test oracles."""
 
-from trackhop.plans.topic_sql import PARSED_MESSAGES_SQL, _HAV, _WS, _num, _t
+from trackhop.plans.topic_sql import PARSED_MESSAGES_SQL, HAVERSINE_SQL, WHITESPACE_SQL, finite_field_sql, field_sql
 
 ARCHIVE_LINES_SQL = f"""
 WITH files AS (
@@ -14,17 +14,17 @@ WITH files AS (
   SELECT path, CAST(line_no AS BIGINT) AS line_no, user_id, traj_id, regexp_replace(raw, '\\r$', '') AS line
   FROM raw WHERE line_no > 6
 ), data AS (
-  SELECT *, user_id || ',' || traj_id || ',' || line AS feed FROM lines WHERE trim(line, {_WS}) <> ''
+  SELECT *, user_id || ',' || traj_id || ',' || line AS feed FROM lines WHERE trim(line, {WHITESPACE_SQL}) <> ''
 ), fld AS (SELECT *, string_split(feed, ',') AS f FROM data),
 typed AS (
-  SELECT *, len(f) AS n_fields, {_num(2)} AS lat, {_num(3)} AS lon, {_num(5)} AS alt,
-    CASE WHEN regexp_full_match({_t(7)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-          AND regexp_full_match({_t(8)}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-         THEN epoch_ms(try_strptime({_t(7)} || ' ' || {_t(8)}, '%Y-%m-%d %H:%M:%S')) END AS ts_ms
+  SELECT *, len(f) AS n_fields, {finite_field_sql(2)} AS lat, {finite_field_sql(3)} AS lon, {finite_field_sql(5)} AS alt,
+    CASE WHEN regexp_full_match({field_sql(7)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+          AND regexp_full_match({field_sql(8)}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN epoch_ms(try_strptime({field_sql(7)} || ' ' || {field_sql(8)}, '%Y-%m-%d %H:%M:%S')) END AS ts_ms
   FROM fld
 ), parsed AS (
   SELECT *,
-    CASE WHEN NOT coalesce(n_fields >= 9 AND nullif({_t(0)}, '') IS NOT NULL AND nullif({_t(1)}, '') IS NOT NULL
+    CASE WHEN NOT coalesce(n_fields >= 9 AND nullif({field_sql(0)}, '') IS NOT NULL AND nullif({field_sql(1)}, '') IS NOT NULL
                            AND lat IS NOT NULL AND lon IS NOT NULL AND alt IS NOT NULL
                            AND ts_ms IS NOT NULL AND ts_ms >= 0, false) THEN 'malformed'
          WHEN alt = -777 THEN 'invalid_altitude' END AS reason
@@ -50,15 +50,15 @@ ARCHIVE_BATCH_SEGMENTS_SQL = ARCHIVE_LINES_SQL + f""", paired AS (
   FROM kept WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY ts_ms, path, line_no)
 )
 SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key, user_id, traj_id,
-       prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {_HAV} AS distance_m,
+       prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {HAVERSINE_SQL} AS distance_m,
        greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms, path, line_no
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, traj_id, ts_ms, prev_ts_ms
                                    ORDER BY path DESC, line_no DESC) AS rn FROM paired)
 WHERE rn = 1"""
 
 EVENT_TIME_PARSE_SQL = ARCHIVE_LINES_SQL + f""", ev AS (
-  SELECT path, line_no, trim(string_split(line, ',')[6], {_WS}) AS date,
-         trim(string_split(line, ',')[7], {_WS}) AS time FROM data
+  SELECT path, line_no, trim(string_split(line, ',')[6], {WHITESPACE_SQL}) AS date,
+         trim(string_split(line, ',')[7], {WHITESPACE_SQL}) AS time FROM data
 )
 SELECT path, line_no, date, time,
   CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -90,7 +90,7 @@ FEED_FILES_STREAM_SEGMENTS_SQL = ARCHIVE_LINES_SQL + f""", fed AS (
   FROM fed WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY position)
 )
 SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key, user_id, traj_id,
-       prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {_HAV} AS distance_m,
+       prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {HAVERSINE_SQL} AS distance_m,
        greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms, position
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, traj_id, ts_ms, prev_ts_ms ORDER BY position DESC) AS rn
       FROM paired)

@@ -1,7 +1,7 @@
 """DuckDB statements of what the streaming jobs leave behind once the whole topic is read."""
 
 from trackhop.plans.topic_sql import (
-    _HAV,
+    HAVERSINE_SQL,
     PARSED_MESSAGES_SQL,
     TOPIC_BATCH_READINGS_SQL,
     TOPIC_QUARANTINE_SQL,
@@ -15,7 +15,7 @@ _ARRIVAL_SEGMENTS = f""", arr AS (
   FROM valid WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY "timestamp", partition, "offset")
 ), ssegments AS (
   SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key, user_id, traj_id,
-         prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {_HAV} AS distance_m,
+         prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms, {HAVERSINE_SQL} AS distance_m,
          greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms, partition, "offset"
   FROM (SELECT *, row_number() OVER (PARTITION BY user_id, traj_id, ts_ms, prev_ts_ms
                                      ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn FROM arr)

@@ -6,15 +6,17 @@ where the Spark jobs use bucketed scans.
 """
 
 # White space trimmed from each field: space, tab, LF, VT, FF, CR.
-_WS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+WHITESPACE_SQL = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
-def _t(i: int) -> str:
-    return f"trim(f[{i + 1}], {_WS})"
+def field_sql(i: int) -> str:
+    """Field ``i`` (0-based) of the split line ``f``, trimmed."""
+    return f"trim(f[{i + 1}], {WHITESPACE_SQL})"
 
 
-def _num(i: int) -> str:
-    d = f"try_cast({_t(i)} AS DOUBLE)"
+def finite_field_sql(i: int) -> str:
+    """Field ``i`` as a finite double, else null."""
+    d = f"try_cast({field_sql(i)} AS DOUBLE)"
     return f"CASE WHEN isfinite({d}) THEN {d} END"
 
 
@@ -32,14 +34,14 @@ WITH msg AS (
 ), typed AS (
   SELECT *,
     coalesce(len(f), 0)::INTEGER AS n_fields,
-    nullif({_t(0)}, '') AS user_id,
-    nullif({_t(1)}, '') AS traj_id,
-    {_num(2)} AS lat,
-    {_num(3)} AS lon,
-    {_num(5)} AS alt,
-    CASE WHEN regexp_full_match({_t(7)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-          AND regexp_full_match({_t(8)}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-         THEN epoch_ms(try_strptime({_t(7)} || ' ' || {_t(8)}, '%Y-%m-%d %H:%M:%S')) END AS ts_ms
+    nullif({field_sql(0)}, '') AS user_id,
+    nullif({field_sql(1)}, '') AS traj_id,
+    {finite_field_sql(2)} AS lat,
+    {finite_field_sql(3)} AS lon,
+    {finite_field_sql(5)} AS alt,
+    CASE WHEN regexp_full_match({field_sql(7)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+          AND regexp_full_match({field_sql(8)}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN epoch_ms(try_strptime({field_sql(7)} || ' ' || {field_sql(8)}, '%Y-%m-%d %H:%M:%S')) END AS ts_ms
   FROM fld
 ), parsed AS (
   SELECT *,
@@ -52,7 +54,7 @@ WITH msg AS (
   SELECT * FROM parsed WHERE reason IS NULL
 )"""
 
-_HAV = """(2 * 6371000 * atan2(sqrt(least(greatest(power(sin(radians(lat - prev_lat) / 2), 2)
+HAVERSINE_SQL = """(2 * 6371000 * atan2(sqrt(least(greatest(power(sin(radians(lat - prev_lat) / 2), 2)
       + cos(radians(prev_lat)) * cos(radians(lat)) * power(sin(radians(lon - prev_lon) / 2), 2), 0), 1)),
       sqrt(1 - least(greatest(power(sin(radians(lat - prev_lat) / 2), 2)
       + cos(radians(prev_lat)) * cos(radians(lat)) * power(sin(radians(lon - prev_lon) / 2), 2), 0), 1))))"""
@@ -73,7 +75,7 @@ SEGMENTS_CTE = (
     + f""", segments AS (
   SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key,
     user_id, traj_id, prev_lat, prev_lon, lat, lon, prev_ts_ms, ts_ms,
-    {_HAV} AS distance_m,
+    {HAVERSINE_SQL} AS distance_m,
     greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms, partition, "offset"
   FROM (SELECT *, row_number() OVER (PARTITION BY user_id, traj_id, ts_ms, prev_ts_ms
                                      ORDER BY partition DESC, "offset" DESC) AS rn FROM paired)
@@ -111,7 +113,7 @@ FROM paired"""
 SEGMENTS_3D_DISTANCE_SQL = PARSED_MESSAGES_SQL + _PAIRED + f"""
 SELECT partition, "offset", user_id, traj_id, ts_ms, d AS distance_m, c AS climb_m,
        sqrt(d * d + c * c) AS distance_3d_m
-FROM (SELECT *, {_HAV} AS d, (alt - prev_alt) * 0.3048 AS c FROM paired)"""
+FROM (SELECT *, {HAVERSINE_SQL} AS d, (alt - prev_alt) * 0.3048 AS c FROM paired)"""
 
 SEGMENTS_REFERENCE_MODE_SQL = PARSED_MESSAGES_SQL + f""", v32 AS (
   SELECT * REPLACE (CAST(CAST(lat AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(lon AS FLOAT) AS DOUBLE) AS lon)
@@ -127,7 +129,7 @@ SEGMENTS_REFERENCE_MODE_SQL = PARSED_MESSAGES_SQL + f""", v32 AS (
 SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key, user_id, traj_id,
        CAST(prev_lat AS FLOAT) AS prev_lat, CAST(prev_lon AS FLOAT) AS prev_lon,
        CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon, prev_ts_ms, ts_ms,
-       {_HAV} AS distance_m, greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms
+       {HAVERSINE_SQL} AS distance_m, greatest(ts_ms - prev_ts_ms, 0) AS elapsed_ms
 FROM (SELECT *, row_number() OVER (PARTITION BY traj_id, ts_ms
                                    ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn FROM arr)
 WHERE rn = 1"""
@@ -209,11 +211,11 @@ FROM g ORDER BY rank LIMIT 20"""
 
 TOPIC_TO_FEED_SQL = PARSED_MESSAGES_SQL + f"""
 SELECT row_number() OVER (ORDER BY ts_ms, user_id, traj_id, partition, "offset") AS position,
-       concat_ws(',', {', '.join(_t(i) for i in range(9))}) AS line, user_id, traj_id, ts_ms
+       concat_ws(',', {', '.join(field_sql(i) for i in range(9))}) AS line, user_id, traj_id, ts_ms
 FROM valid"""
 
 REKEY_TOPIC_SQL = PARSED_MESSAGES_SQL + f"""
-SELECT user_id || '|' || traj_id AS key, concat_ws(',', {', '.join(_t(i) for i in range(9))}) AS value,
+SELECT user_id || '|' || traj_id AS key, concat_ws(',', {', '.join(field_sql(i) for i in range(9))}) AS value,
        row_number() OVER (PARTITION BY user_id, traj_id ORDER BY ts_ms, "timestamp", partition, "offset") AS key_seq
 FROM valid"""
 
