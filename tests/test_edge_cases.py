@@ -128,3 +128,14 @@ def test_idle_gap_starts_a_trajectory_afresh(spark, tmp_dir):
     run2 = IngestRun(f"{tmp_dir}/out2", f"{tmp_dir}/ck2")
     start_ingest(topic_source(spark, path), run2).awaitTermination()
     assert _totals(read_segments(spark, run2.out))[2] == 7210000
+
+
+def test_segments_with_32_bit_coordinates(spark):
+    # Two made-up fixes 2.787 m apart near 116 degrees east.
+    lines = [
+        "000,20081023025304,39.984702,116.318417,0,492,0,2008-10-23,02:53:04",
+        "000,20081023025304,39.984712,116.318447,0,492,0,2008-10-23,02:53:05",
+    ]
+    valid = parse_messages(messages(spark, lines)).filter(F.col("reason").isNull())
+    assert _totals(segments_table(valid))[1] == 2.787
+    assert _totals(segments_table(valid, coord_type="float"))[1] == 2.127

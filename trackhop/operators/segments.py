@@ -62,6 +62,16 @@ def with_row_key(df: DataFrame, id_col: str = "traj_id") -> DataFrame:
     return df.withColumn("row_key", reversed_time_key(F.col(id_col), F.col("ts_ms")))
 
 
+def with_coord_type(df: DataFrame, coord_type: str = "double") -> DataFrame:
+    """Coordinates as read (``"double"``) or rounded to 32-bit floats (``"float"``),
+    as the original store kept them; either way the columns stay doubles."""
+    if coord_type == "double":
+        return df
+    if coord_type == "float":
+        return df.withColumns({c: F.col(c).cast("float").cast("double") for c in ("lat", "lon")})
+    raise ValueError(f"unknown coordinate type {coord_type!r}")
+
+
 def segments_table(
     valid: DataFrame,
     by: Sequence[str] = BY_USER_TRAJ,
@@ -69,6 +79,7 @@ def segments_table(
     dedup: Sequence[str] | None = ("topic", "partition", "offset"),
     bucket_ms: int = DEFAULT_BUCKET_MS,
     keep: Sequence[str] = ("partition", "offset"),
+    coord_type: str = "double",
 ) -> DataFrame:
     """Exactly one segment per reading, then collapse repeated keys.
 
@@ -80,6 +91,7 @@ def segments_table(
     """
     if order[0] != "ts_ms":
         raise ValueError("segments_table orders by fix time first; use arrival_segments")
+    valid = with_coord_type(valid, coord_type)
     paired = with_previous_point(valid, by, order, dedup=dedup, bucket_ms=bucket_ms, lead_col="ts_ms")
     collapsed = paired.filter(
         ~(
@@ -112,6 +124,7 @@ def arrival_segments(
     key: Sequence[str] = ("user_id", "traj_id", "ts_ms", "prev_ts_ms"),
     bucket_ms: int = DEFAULT_BUCKET_MS,
     keep: Sequence[str] = ("partition", "offset"),
+    coord_type: str = "double",
 ) -> DataFrame:
     """Segments paired in arrival order, as a stream pairs them.
 
@@ -120,6 +133,7 @@ def arrival_segments(
     predecessor of the next arrival. Of segments with one ``key``, the last to
     arrive remains.
     """
+    valid = with_coord_type(valid, coord_type)
     paired = with_previous_point(valid, by, arrival, dedup=dedup, bucket_ms=bucket_ms)
     seg = with_row_key(with_elapsed(with_distance(paired)))
     cols = [

@@ -125,11 +125,8 @@ def segments_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
     Trajectory id alone, arrival order, coordinates rounded to 32-bit floats,
     and the store key (traj_id, ts_ms) where the last arrival overwrites.
     """
-    v = valid_readings(spark, folder).withColumns(
-        {"lat": F.col("lat").cast("float").cast("double"), "lon": F.col("lon").cast("float").cast("double")}
-    )
     seg = arrival_segments(
-        v, by=BY_TRAJ, key=("traj_id", "ts_ms"), keep=()
+        valid_readings(spark, folder), by=BY_TRAJ, key=("traj_id", "ts_ms"), keep=(), coord_type="float"
     )
     return seg.select(
         "row_key",
