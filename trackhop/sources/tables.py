@@ -49,8 +49,13 @@ def spread(df: DataFrame) -> DataFrame:
     first. A large table already has a task per file split and is returned
     unchanged, so this never adds a shuffle of big data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying context keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
