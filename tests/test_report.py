@@ -30,3 +30,9 @@ def test_analytics_report_is_one_table(spark):
     df = R.analytics_report(spark, data_dir("odd"))
     counts = {r["report"]: r["n"] for r in df.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts["row_keys"] == 24 and counts["top_distance"] == 10
+
+
+def test_views_answer_ad_hoc_sql(spark):
+    R.register_views(spark, data_dir("odd"))
+    n = spark.sql(f"SELECT count(*) AS n FROM {R.READINGS_VIEW} WHERE rowkey LIKE '000|%'").first()["n"]
+    assert n == spark.read.parquet(f"{data_dir('odd')}/stored_readings.parquet").filter(F.col("rowkey").startswith("000|")).count()

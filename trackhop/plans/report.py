@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackhop.operators import analytics as A
-from trackhop.sources.tables import stored_segments
+from trackhop.sources.tables import stored_readings, stored_segments
 
-# Name under which the report binds the segments store for SQL.
+# Names under which the report binds the two stores for SQL.
 SEGMENTS_VIEW = "segments_store"
+READINGS_VIEW = "readings_store"
 
 
 def _seg(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +107,9 @@ REPORT_STATEMENTS = {
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
-    """Bind the segments store as a temp view for ad-hoc SQL, replacing any earlier one."""
+    """Bind both stores as temp views for ad-hoc SQL, replacing any earlier ones."""
     _seg(spark, folder).createOrReplaceTempView(SEGMENTS_VIEW)
+    stored_readings(spark, folder).createOrReplaceTempView(READINGS_VIEW)
 
 
 def report_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
