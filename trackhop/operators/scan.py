@@ -110,15 +110,19 @@ def rank_within(
     order: Sequence[str],
     name: str,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    dedup: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name``: the rank from 1 of each row within ``by`` in ``order``.
 
     Rows are numbered within each (group, bucket) and shifted by the number of
-    rows in earlier buckets of the group.
+    rows in earlier buckets of the group. ``dedup`` names columns that
+    identify a row; exact copies are dropped inside the same shuffle.
     """
     by, order = list(by), list(order)
     part = [*by, _B]
     keyed = _bucketed(df, by, order, bucket_ms)
+    if dedup:
+        keyed = keyed.dropDuplicates([*part, *dedup])
     w = Window.partitionBy(*part).orderBy(*order)
     numbered = keyed.withColumn("_rn", F.row_number().over(w))
     counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
@@ -137,11 +141,18 @@ def running_max_before(
     col: str,
     name: str,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    dedup: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``name``: the greatest ``col`` among earlier rows of the group (null if none)."""
+    """Add ``name``: the greatest ``col`` among earlier rows of the group (null if none).
+
+    ``dedup`` names columns that identify a row; exact copies are dropped
+    inside the same shuffle.
+    """
     by, order = list(by), list(order)
     part = [*by, _B]
     keyed = _bucketed(df, by, order, bucket_ms)
+    if dedup:
+        keyed = keyed.dropDuplicates([*part, *dedup])
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = keyed.withColumn("_inner", F.max(col).over(w))
     maxima = keyed.groupBy(*part).agg(F.max(col).alias("_m"))

@@ -210,8 +210,10 @@ def shared_trajectory_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per trajectory, readings that arrived after a later-timed reading, and by how much."""
-    v = distinct_valid(spark, folder).select(*BY, "ts_ms", "timestamp", "partition", "offset")
-    scanned = running_max_before(v, BY, ("timestamp", "partition", "offset"), "ts_ms", "_seen_max")
+    v = valid_readings(spark, folder).select(*BY, "ts_ms", "timestamp", "topic", "partition", "offset")
+    scanned = running_max_before(
+        v, BY, ("timestamp", "partition", "offset"), "ts_ms", "_seen_max", dedup=MESSAGE_ID
+    )
     late = F.coalesce(F.col("_seen_max") > F.col("ts_ms"), F.lit(False))
     g = scanned.groupBy(*BY).agg(
         F.sum(late.cast("bigint")).alias("n_late"),
@@ -324,15 +326,16 @@ def topic_to_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def rekey_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages keyed by trajectory, numbered within each key in time order."""
-    v = distinct_valid(spark, folder).select(
+    v = valid_readings(spark, folder).select(
         F.concat_ws("|", *BY).alias("key"),
         feed_line(F.col("line")).alias("value"),
         "ts_ms",
         "timestamp",
+        "topic",
         "partition",
         "offset",
     )
-    ranked = rank_within(v, ["key"], ("ts_ms", "timestamp", "partition", "offset"), "key_seq")
+    ranked = rank_within(v, ["key"], ("ts_ms", "timestamp", "partition", "offset"), "key_seq", dedup=MESSAGE_ID)
     return ranked.select("key", "value", "key_seq")
 
 
