@@ -14,11 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def publish_topic(messages: DataFrame, servers: str, topic: str, tasks: int | None = None) -> None:
-    """Publish (key, value, key_seq) rows to ``topic``, acknowledged by all replicas."""
+def as_records(messages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """(key, value, key_seq) rows as the records the producer sends, in send order.
+
+    Each key lands in one task, sorted by ``key_seq``; key and value are
+    UTF-8 bytes.
+    """
     parts = messages.repartition(tasks, "key") if tasks else messages.repartition("key")
     ordered = parts.sortWithinPartitions("key", "key_seq")
-    out = ordered.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    return ordered.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+
+
+def publish_topic(messages: DataFrame, servers: str, topic: str, tasks: int | None = None) -> None:
+    """Publish (key, value, key_seq) rows to ``topic``, acknowledged by all replicas."""
+    out = as_records(messages, tasks)
     (
         out.write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
