@@ -113,3 +113,25 @@ def test_topic_batch_job_writes_tables(spark, tmp_dir):
     from trackhop.plans import topic as T
 
     assert m + T.distinct_valid(spark, data_dir("odd")).count() == T.distinct_messages(T.feed_messages(spark, data_dir("odd"))).count()
+
+
+def test_feed_file_landed_again_changes_nothing(spark, tmp_dir):
+    import os
+    import shutil
+
+    from trackhop.sinks.feed import as_messages, stream_feed
+    from trackhop.streaming.ingest import IngestRun, read_segments, start_ingest
+
+    folder = data_dir("odd")
+    J.run_archive_feed(spark, folder, f"{tmp_dir}/incoming")
+    run = IngestRun(f"{tmp_dir}/tables", f"{tmp_dir}/ck")
+    start_ingest(as_messages(stream_feed(spark, f"{tmp_dir}/incoming")), run).awaitTermination()
+    cols = ["row_key", "user_id", "traj_id", "prev_ts_ms", "ts_ms", "distance_m", "elapsed_ms", "offset"]
+    before = read_segments(spark, run.out).select(*cols).collect()
+    # The same block lands again under another file name.
+    feed = [d for d in os.listdir(f"{tmp_dir}/incoming") if d.endswith(".pltdata")][0]
+    block = f"{tmp_dir}/incoming/{feed}/start=1"
+    part = [f for f in os.listdir(block) if f.endswith(".txt")][0]
+    shutil.copyfile(f"{block}/{part}", f"{block}/again-{part}")
+    start_ingest(as_messages(stream_feed(spark, f"{tmp_dir}/incoming")), run).awaitTermination()
+    assert_same_rows(read_segments(spark, run.out).select(*cols).collect(), before, cols)
