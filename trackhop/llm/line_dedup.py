@@ -17,7 +17,7 @@ MAX_EDITS = 2
 # Shorter lines repeat by chance, in tables, lists and code, and stay.
 MIN_CHARS = 20
 # Frequent letters whose counts tell most unlike lines apart before their texts are read.
-COUNTED_LETTERS = "eaniorts"
+COUNTED_LETTERS = "eaniortshldcumpg"
 # Tables of at most so many rows of fixed width are broadcast; larger ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -48,14 +48,16 @@ def probed_segments(line: Column, edits: int) -> list[Column]:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of some letters, one byte each."""
-    count = lambda c: F.least(F.length(line) - F.length(F.replace(line, F.lit(c))), F.lit(255)).cast("long")
-    return reduce(Column.bitwiseOR, (F.shiftleft(count(c), 8 * i) for i, c in enumerate(COUNTED_LETTERS)))
+    """How often each of the counted letters occurs, modulo 16, in four bits each."""
+    count = lambda c: (F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(F.lit(15)).cast("long")
+    return reduce(Column.bitwiseOR, (F.shiftleft(count(c), 4 * i) for i, c in enumerate(COUNTED_LETTERS)))
 
 
 def _letters_apart(a: Column, b: Column) -> Column:
-    byte = lambda c, i: F.shiftrightunsigned(c, 8 * i).bitwiseAND(F.lit(255))
-    return reduce(Column.__add__, (F.abs(byte(a, i) - byte(b, i)) for i in range(len(COUNTED_LETTERS))))
+    """By how much the counts of two lines differ at least; each edit adds two at most."""
+    digit = lambda c, i: F.shiftrightunsigned(c, 4 * i).bitwiseAND(F.lit(15))
+    apart = lambda i: (digit(a, i) - digit(b, i)).bitwiseAND(F.lit(15))
+    return reduce(Column.__add__, (F.least(apart(i), 16 - apart(i)) for i in range(len(COUNTED_LETTERS))))
 
 
 def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
