@@ -20,11 +20,11 @@ def made_up_documents(rng, n):
 
 
 def test_held_out_accuracy(spark):
-    rows = made_up_documents(random.Random(12), 1200)
+    rows = made_up_documents(random.Random(12), 2800)
     table = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, grade int, kept int")
-    fitted = model.train(table.where("doc_id < 800"))
+    fitted = model.train(table.where("doc_id < 2400"))
     assert (np.diff(fitted.thresholds) > 0).all()
-    held_out = model.grade_documents(table.where("doc_id >= 800"), fitted).collect()
+    held_out = model.grade_documents(table.where("doc_id >= 2400"), fitted).collect()
     assert len(held_out) == 400
     assert np.mean([r.kept == (r.grade == 2) for r in held_out]) > 0.95
     assert np.mean([round(r.expected_grade) == r.grade for r in held_out]) > 0.9

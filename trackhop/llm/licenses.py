@@ -41,7 +41,7 @@ def best_license(text: str, least: float = MIN_DICE) -> tuple[str, float] | None
     found = bigrams(text)
     known, common = _templates()
     shared = found & common
-    ratio = (2 - least) / least
+    ratio = (2 - least) / least + 1e-9  # for rounding
     best = None
     for name, template in known:
         n, m = len(found), len(template)
@@ -66,9 +66,11 @@ def _passages(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def find_licenses(text: str | None, least: float = MIN_DICE) -> list[dict]:
-    """Licence notices that make up a line or paragraph of the text, in order."""
-    found = []
+    """Licence notices that make up a line of the text, or a paragraph without such a line, in order."""
+    found: list[dict] = []
     for passage, line, n_lines in _passages(text or ""):
+        if found and found[-1]["line"] >= line:
+            continue
         if best := best_license(passage, least):
             found.append({"license": best[0], "dice": round(best[1], 4), "line": line, "n_lines": n_lines})
     return found

@@ -20,7 +20,8 @@ from trackhop.llm.common import read_table
 BUCKETS = 1 << 18
 # Labelled documents the model is fitted on at most, picked by a hash of their id.
 MAX_TRAINING_ROWS = 10_000
-PENALTY = 3e-4
+# A token gets a weight if it speaks for a grade in more documents than this.
+MIN_SUPPORT = 3.0
 STEPS = 200
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
@@ -49,8 +50,8 @@ class OrdinalModel:
         return _sigmoid(self.weights[buckets].sum() - self.thresholds)
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY, steps: int = STEPS) -> OrdinalModel:
-    """Fit by accelerated proximal gradient steps; ``penalty`` drives weights of uninformative tokens to zero.
+def fit(rows: list[np.ndarray], grades: np.ndarray, support: float = MIN_SUPPORT, steps: int = STEPS) -> OrdinalModel:
+    """Fit by accelerated proximal gradient steps; ``support`` drives weights of uninformative tokens to zero.
 
     ``grades`` count from 0. Thresholds start at the shares of the grades.
     """
@@ -78,7 +79,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY, st
         upper, lower = _sigmoid(edges[grades + 1] - score), _sigmoid(edges[grades] - score)
         slope = (1 - upper - lower) / len(rows)
         moved = ahead - step * pulled_back(slope)
-        new = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty * scale, 0)
+        new = np.sign(moved) * np.maximum(np.abs(moved) - step * support / len(rows) * scale, 0)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, weights, momentum = new + (momentum - 1) / following * (new - weights), new, following
         inside = np.maximum(upper - lower, 1e-9)
