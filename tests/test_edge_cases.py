@@ -73,7 +73,7 @@ def test_segment_rules(spark, tmp_dir, name, spec, batch, original, stream):
 
 
 # The sample feed line, and variants of it made up for these tests.
-SAMPLE = "000,20081023025304,39.984702,116.318417,0,492,39744.1201851852,2008-10-23,02:53:04"
+SAMPLE = "042,20260412081530,39.984702,116.318417,0,492,46124.3440972222,2026-04-12,08:15:30"
 VALIDITY = [
     (SAMPLE, None, None),
     (SAMPLE.replace(",492,", ",-777,"), "invalid_altitude", "invalid_altitude"),
@@ -83,6 +83,8 @@ VALIDITY = [
     (SAMPLE.split(",", 1)[0] + "," + SAMPLE.split(",", 2)[2], "malformed", "malformed"),
     (SAMPLE.replace("39.984702", "x"), "malformed", "malformed"),
     (SAMPLE.replace("39.984702", "NaN"), "malformed", "malformed"),
+    (SAMPLE.replace("39.984702", "39.9d"), "malformed", "malformed"),
+    (SAMPLE.replace("39.984702", "39.9f"), "malformed", "malformed"),
     (SAMPLE.replace("2008-10-23", "2008-02-30"), "malformed", "malformed"),
     (SAMPLE.replace("2008-10-23", "1969-12-31"), "malformed", "malformed"),
     ("   ", "malformed", "malformed"),

@@ -1,4 +1,4 @@
-"""Key scans on a 256-row keyed table with hand-counted results."""
+"""Key scans on a small table of harbour berths, with counts worked out by hand."""
 
 from __future__ import annotations
 
@@ -10,47 +10,43 @@ from trackhop.sinks.keyed import write_keyed
 
 B, R = K.Bound, K.KeyRange
 
+# Made up for the test: berth, tide in centimetres, ship (null if free).
+BERTHS = [
+    ("ant/01", 120, "Alma"), ("ant/02", -35, None), ("ant/03", 0, "Brio"),
+    ("gen/01", 15, "Cora"), ("gen/10", 15, None), ("gen/2", 40, "Dune"),
+    ("osl", -80, "Echo"), ("osl/01", -80, "Faro"), ("rot/07", 210, None),
+]
+
 
 @pytest.fixture(scope="module")
-def table(spark):
-    # Rows made up for the test: key row000..row255, a second key part n that
-    # is i for even i and -i for odd i, and one column of each simple type.
-    rows = [
-        (f"row{i:03d}", i if i % 2 == 0 else -i, i % 2 == 0, float(i), float(i), i, i, i, f"String{i} extra", (i + 128) % 256 - 128)
-        for i in range(256)
-    ]
-    schema = "k string, n int, col1 boolean, col2 double, col3 float, col4 int, col5 bigint, col6 smallint, col7 string, col8 tinyint"
-    return spark.createDataFrame(rows, schema)
+def berths(spark):
+    return spark.createDataFrame(BERTHS, "berth string, tide int, ship string")
 
 
-def test_round_trip_through_key_ranges(spark, table, tmp_dir):
-    path = write_keyed(table, f"{tmp_dir}/t", ["k"], 5)
-    back = spark.read.parquet(path)
-    assert back.count() == 256
-    assert sorted(r["k"] for r in back.select("k").collect()) == [f"row{i:03d}" for i in range(256)]
-    assert A.row_count(back).first()["n"] == 256
+def test_table_split_into_key_ranges_holds_every_row(spark, berths, tmp_dir):
+    back = spark.read.parquet(write_keyed(berths, f"{tmp_dir}/berths", ["berth"], 3))
+    assert sorted(r["berth"] for r in back.collect()) == [b for b, _, _ in BERTHS]
 
 
-def test_ranges(table):
-    assert K.key_range(table, "k", R(hi=B("row005"))).count() == 6
-    assert K.key_range(table, "k", R(lo=B("row250", False))).count() == 5
-    assert K.key_range(table, "k", R(hi=B("row010"))).count() == 11
-    assert A.count_in_range(table, "col7", K.range_predicate("k", R(hi=B("row050", False)))).first()["n"] == 50
+def test_keys_compare_as_strings_with_open_and_closed_bounds(berths):
+    keys = lambda r: [x["berth"] for x in K.key_range(berths, "berth", r).orderBy("berth").collect()]
+    assert keys(R(lo=B("gen/01", False), hi=B("gen/2"))) == ["gen/10", "gen/2"]
+    assert keys(R(lo=B("osl"), hi=B("osl/01", False))) == ["osl"]
+    assert keys(R(lo=B("s"))) == []
 
 
-def test_lookups(table):
-    for key in ("row010", "row011", "row005"):
-        assert K.key_lookup(table, "k", key).count() == 1
+def test_counts_and_lookups(berths):
+    in_genoa = K.range_predicate("berth", R(lo=B("gen/"), hi=B("gen0", False)))
+    assert A.count_in_range(berths, "ship", in_genoa).first()["n"] == 2
+    assert A.row_count(berths).first()["n"] == 9
+    assert K.key_lookup(berths, "berth", "osl").count() == 1
 
 
-def test_union_of_ranges_and_points(table):
-    assert K.key_ranges_any(table, "k", [R(hi=B("row005"))], ["row005"]).count() == 6
-    mid = R(B("row040", False), B("row050"))
-    assert K.key_ranges_any(table, "k", [mid, R(hi=B("row010"))], ["row010", "row020", "r20"]).count() == 22
-    assert K.key_ranges_any(table, "k", [mid, R(hi=B("row005"))], ["row005", "row020", "r20"]).count() == 17
+def test_overlapping_ranges_return_a_row_once(berths):
+    ranges = [R(hi=B("ant/02")), R(lo=B("ant/02"), hi=B("ant/03"))]
+    assert K.key_ranges_any(berths, "berth", ranges, ["ant/03", "rot/07", "nowhere"]).count() == 4
 
 
-def test_composite_bounds(table):
-    assert K.composite_key_filter(table, {"k": R(hi=B("row050")), "n": R(lo=B(40, False))}).count() == 5
-    assert K.composite_key_filter(table, {"k": R(hi=B("row050")), "n": R(lo=B(40))}).count() == 6
-    assert K.composite_key_filter(table, {"k": R(lo=B("row250")), "n": R(hi=B(50, False))}).count() == 3
+def test_both_parts_of_a_key_must_match(berths):
+    low_tide = {"berth": R(lo=B("gen")), "tide": R(hi=B(15, False))}
+    assert K.composite_key_filter(berths, low_tide).count() == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
+from trackhop.operators.scan import global_rank
 from trackhop.plans import archive, report, store, topic
 
 
@@ -43,8 +44,26 @@ def test_batch_plans_have_no_python(spark, fn):
         assert node not in p
 
 
-def test_pairing_shares_one_shuffle_of_the_input(spark):
-    df = topic.topic_batch_segments(spark, data_dir("sf0.01"))
-    df.collect()
-    p = df._jdf.queryExecution().executedPlan().toString()
-    assert p.count("FileScan parquet") == 1 or "ReusedExchange" in p
+def test_pairing_parses_and_shuffles_the_input_once(spark):
+    """Without broadcasts, the side table joins rows that stay where the first shuffle put them."""
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for c in limits:
+        spark.conf.set(c, "-1")
+    try:
+        df = topic.topic_batch_segments(spark, data_dir("sf0.01"))
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        for c in limits:
+            spark.conf.unset(c)
+    assert final.count("FileScan parquet") == 1 and final.count("ReusedExchange") == 1
+    scanned = final[final.index("Window") :]
+    assert scanned.index("REPARTITION_BY_COL") < scanned.index("FileScan parquet")
+
+
+def test_whole_table_rank_of_few_rows(spark):
+    rows = spark.range(30).selectExpr("id % 3 AS t", "id")
+    for n in (1, 2, 50):
+        ranked = global_rank(rows, ["t", "id"], "place", n).orderBy("t", "id").collect()
+        assert [r.place for r in ranked] == list(range(1, 31))
+        assert global_rank(rows.limit(0), ["t"], "place", n).count() == 0

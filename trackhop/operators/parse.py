@@ -25,6 +25,7 @@ PARSED_COLUMNS = ("user_id", "traj_id", "lat", "lon", "alt", "ts_ms", "n_fields"
 
 # Largest finite double; NaN and infinities compare above it.
 _MAX_DOUBLE = 1.7976931348623157e308
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def is_finite(d: Column) -> Column:
@@ -32,9 +33,14 @@ def is_finite(d: Column) -> Column:
     return F.abs(d) <= F.lit(_MAX_DOUBLE)
 
 
+def number(s: Column) -> Column:
+    """``s`` as a double if it is a plain decimal number; a cast alone also takes ``39.9d``."""
+    return F.when(s.rlike(DECIMAL), s.try_cast("double"))
+
+
 def finite_double(s: Column) -> Column:
     """``s`` as a double, null when it is not a number or not finite."""
-    d = s.try_cast("double")
+    d = number(s)
     return F.when(is_finite(d), d)
 
 
@@ -50,13 +56,13 @@ def parse_columns(f: Column) -> dict[str, Column]:
     altitude is -777. Malformed wins when both apply. Nothing here fails on
     bad input: every field is parsed with ``try_`` functions.
     """
-    alt = field(f, 5).try_cast("double")
+    alt = number(field(f, 5))
     well_formed = (
         (F.size(f) >= 9)
         & (F.length(field(f, 0)) > 0)
         & (F.length(field(f, 1)) > 0)
-        & is_finite(field(f, 2).try_cast("double"))
-        & is_finite(field(f, 3).try_cast("double"))
+        & is_finite(number(field(f, 2)))
+        & is_finite(number(field(f, 3)))
         & is_finite(alt)
         & (strict_utc_millis(field(f, 7), field(f, 8)) >= 0)
     )
@@ -72,7 +78,7 @@ def parse_columns(f: Column) -> dict[str, Column]:
         "lon": finite_double(field(f, 3)),
         "alt": finite_double(field(f, 5)),
         "ts_ms": strict_utc_millis(field(f, 7), field(f, 8)),
-        "n_fields": F.coalesce(F.size(f), F.lit(0)).cast("int"),
+        "n_fields": F.when(f.isNull(), 0).otherwise(F.size(f)).cast("int"),
         "reason": reason,
     }
 

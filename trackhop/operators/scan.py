@@ -25,6 +25,8 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 # Default bucket: one hour of the leading order column.
 DEFAULT_BUCKET_MS = 3_600_000
 _B = "_scan_bucket"
+_K = "_scan_key"
+_PART = [_K, _B]
 
 
 def order_millis(df: DataFrame, col: str) -> Column:
@@ -37,21 +39,23 @@ def order_millis(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("bigint")
 
 
-def _bucketed(df: DataFrame, by: Sequence[str], order: Sequence[str], bucket_ms: int) -> DataFrame:
-    return df.withColumn(_B, F.floor(order_millis(df, order[0]) / F.lit(bucket_ms))).repartition(
-        *by, _B
-    )
+def _bucketed(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], bucket_ms: int, dedup: Sequence[str] | None = None
+) -> DataFrame:
+    """``df`` shuffled by group and bucket, with the group's columns held in one struct.
 
+    Neither key is ever null, though the group's columns may be. Joins on them
+    are plain equalities that need no null filters, and all branches of a scan
+    read the same columns, so they share this one shuffle.
+    """
+    bucket = F.coalesce(F.floor(order_millis(df, order[0]) / F.lit(bucket_ms)), F.lit(-(1 << 62)))
+    keyed = df.withColumns({_K: F.struct(F.lit(0).alias("_"), *by), _B: bucket}).drop(*by).repartition(*_PART)
+    return keyed.dropDuplicates([*_PART, *dedup]) if dedup else keyed
 
-def _join_on_buckets(big: DataFrame, small: DataFrame, part: Sequence[str], how: str) -> DataFrame:
-    """Join the per-bucket table onto the rows, null keys matching null keys.
 
-    Null-safe equality also keeps the optimizer from adding not-null filters
-    to one side only, so both sides start from the same shuffle of the input.
-    """
-    renamed = small.withColumnsRenamed({c: f"_k_{c}" for c in part})
-    cond = [big[c].eqNullSafe(renamed[f"_k_{c}"]) for c in part]
-    return big.join(renamed, cond, how).drop(*[f"_k_{c}" for c in part])
+def _ungrouped(out: DataFrame, df: DataFrame, by: Sequence[str], *added: str) -> DataFrame:
+    """The columns of ``df``, those of the group back in their place, and the ``added`` ones."""
+    return out.select(*(F.col(_K)[c].alias(c) if c in by else F.col(c) for c in df.columns), *added)
 
 
 def previous_within(
@@ -73,25 +77,22 @@ def previous_within(
     the value of the following row in the same bucket (null for a bucket's
     last row).
     """
-    by, order, cols = list(by), list(order), list(cols)
-    part = [*by, _B]
-    keyed = _bucketed(df, by, order, bucket_ms)
-    if dedup:
-        keyed = keyed.dropDuplicates([*part, *dedup])
-    w = Window.partitionBy(*part).orderBy(*order)
+    order, cols = list(order), list(cols)
+    keyed = _bucketed(df, by, order, bucket_ms, dedup)
+    w = Window.partitionBy(*_PART).orderBy(*order)
     extra = [F.lag(c).over(w).alias(f"_lag_{c}") for c in cols]
     extra.append((F.row_number().over(w) == 1).alias("_bucket_first"))
     if lead_col:
         extra.append(F.lead(lead_col).over(w).alias(f"next_{lead_col}"))
     scanned = keyed.select("*", *extra)
 
-    last = keyed.groupBy(*part).agg(
+    last = keyed.groupBy(*_PART).agg(
         F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")
     )
-    wb = Window.partitionBy(*by).orderBy(_B)
-    carry = last.select(*part, F.lag("_last").over(wb).alias("_carry"))
+    wb = Window.partitionBy(_K).orderBy(_B)
+    carry = last.select(*_PART, F.lag("_last").over(wb).alias("_carry"))
 
-    joined = _join_on_buckets(scanned, carry, part, "left")
+    joined = scanned.join(carry, _PART, "left")
     first = F.col("_bucket_first")
     out = joined.withColumns(
         {
@@ -101,7 +102,8 @@ def previous_within(
             for c in cols
         }
     ).withColumn("is_first", first & F.col("_carry").isNull())
-    return out.drop(_B, "_bucket_first", "_carry", *[f"_lag_{c}" for c in cols])
+    following = [f"next_{lead_col}"] if lead_col else []
+    return _ungrouped(out, df, by, *following, *(f"prev_{c}" for c in cols), "is_first")
 
 
 def rank_within(
@@ -118,20 +120,15 @@ def rank_within(
     rows in earlier buckets of the group. ``dedup`` names columns that
     identify a row; exact copies are dropped inside the same shuffle.
     """
-    by, order = list(by), list(order)
-    part = [*by, _B]
-    keyed = _bucketed(df, by, order, bucket_ms)
-    if dedup:
-        keyed = keyed.dropDuplicates([*part, *dedup])
-    w = Window.partitionBy(*part).orderBy(*order)
+    order = list(order)
+    keyed = _bucketed(df, by, order, bucket_ms, dedup)
+    w = Window.partitionBy(*_PART).orderBy(*order)
     numbered = keyed.withColumn("_rn", F.row_number().over(w))
-    counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
-    out = _join_on_buckets(numbered, offsets, part, "inner")
-    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop(
-        _B, "_rn", "_off"
-    )
+    counts = keyed.groupBy(*_PART).agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*_PART, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
+    out = numbered.join(offsets, _PART, "inner")
+    return _ungrouped(out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")), df, by, name)
 
 
 def running_max_before(
@@ -148,20 +145,15 @@ def running_max_before(
     ``dedup`` names columns that identify a row; exact copies are dropped
     inside the same shuffle.
     """
-    by, order = list(by), list(order)
-    part = [*by, _B]
-    keyed = _bucketed(df, by, order, bucket_ms)
-    if dedup:
-        keyed = keyed.dropDuplicates([*part, *dedup])
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    order = list(order)
+    keyed = _bucketed(df, by, order, bucket_ms, dedup)
+    w = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = keyed.withColumn("_inner", F.max(col).over(w))
-    maxima = keyed.groupBy(*part).agg(F.max(col).alias("_m"))
-    wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = maxima.select(*part, F.max("_m").over(wb).alias("_carry"))
-    out = _join_on_buckets(scanned, carry, part, "left")
-    return out.withColumn(name, F.greatest(F.col("_inner"), F.col("_carry"))).drop(
-        _B, "_inner", "_carry"
-    )
+    maxima = keyed.groupBy(*_PART).agg(F.max(col).alias("_m"))
+    wb = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = maxima.select(*_PART, F.max("_m").over(wb).alias("_carry"))
+    out = scanned.join(carry, _PART, "left")
+    return _ungrouped(out.withColumn(name, F.greatest(F.col("_inner"), F.col("_carry"))), df, by, name)
 
 
 def global_rank(df: DataFrame, order: Sequence[str], name: str, buckets: int | None = None) -> DataFrame:
@@ -176,17 +168,15 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str, buckets: int | N
     from pyspark.ml.feature import Bucketizer
 
     order = list(order)
-    spark = df.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     lead = "_rank_lead"
     src = df.withColumn(lead, order_millis(df, order[0]).cast("double"))
-    cuts = src.approxQuantile(lead, [i / buckets for i in range(1, buckets)], 0.001) if buckets > 1 else []
-    splits = [float("-inf"), *sorted({c for c in cuts if c is not None}), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=lead, outputCol=_B, handleInvalid="keep").transform(
-        src
-    )
-    keyed = bucketed.repartition(_B)
+    # Ranges stay even however many there are: a cut is off by a tenth of a range at most.
+    cuts = src.approxQuantile(lead, [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else []
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
+    ranges = Bucketizer(splits=splits, inputCol=lead, outputCol=_B, handleInvalid="keep")
+    keyed = ranges.transform(src).withColumn(_B, F.coalesce(F.col(_B).cast("int"), F.lit(0))).repartitionById(len(splits), F.col(_B))
     w = Window.partitionBy(_B).orderBy(*order)
     numbered = keyed.withColumn("_rn", F.row_number().over(w))
     sizes = numbered.groupBy(_B).agg(F.max("_rn").alias("_n"))
@@ -207,14 +197,13 @@ def running_count(
     bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Add ``name``: how many rows of the group up to and including this one have ``flag`` set."""
-    by, order = list(by), list(order)
-    part = [*by, _B]
+    order = list(order)
     keyed = _bucketed(df, by, order, bucket_ms)
     one = F.col(flag).cast("bigint")
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = keyed.withColumn("_inner", F.sum(one).over(w))
-    sums = keyed.groupBy(*part).agg(F.sum(one).alias("_s"))
-    wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = sums.select(*part, F.coalesce(F.sum("_s").over(wb), F.lit(0)).alias("_carry"))
-    out = _join_on_buckets(scanned, carry, part, "inner")
-    return out.withColumn(name, (F.col("_inner") + F.col("_carry")).cast("bigint")).drop(_B, "_inner", "_carry")
+    sums = keyed.groupBy(*_PART).agg(F.sum(one).alias("_s"))
+    wb = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*_PART, F.coalesce(F.sum("_s").over(wb), F.lit(0)).alias("_carry"))
+    out = scanned.join(carry, _PART, "inner")
+    return _ungrouped(out.withColumn(name, (F.col("_inner") + F.col("_carry")).cast("bigint")), df, by, name)

@@ -32,7 +32,9 @@ def start_trajectory_totals(
     checkpoint. Retractions in the deltas keep the totals equal to those of
     the deduplicated segments table.
     """
+    # A replayed ingest batch writes its deltas again under new file names; they count once.
     deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_path)
+    deltas = deltas.dropDuplicates(["user_id", "traj_id", "batch_id"])
     totals = deltas.groupBy("user_id", "traj_id").agg(
         F.sum("d_segments").alias("n_segments"),
         F.sum("d_distance_m").alias("distance_m"),
