@@ -73,20 +73,20 @@ def test_segment_rules(spark, tmp_dir, name, spec, batch, original, stream):
 
 
 # The sample feed line, and variants of it made up for these tests.
-SAMPLE = "042,20260412081530,39.984702,116.318417,0,492,46124.3440972222,2026-04-12,08:15:30"
+SAMPLE = "042,20260412081530,52.379189,4.899431,0,492,46124.3440972222,2026-04-12,08:15:30"
 VALIDITY = [
     (SAMPLE, None, None),
     (SAMPLE.replace(",492,", ",-777,"), "invalid_altitude", "invalid_altitude"),
-    (SAMPLE.replace("39.984702", "39.977712"), None, "invalid_altitude"),
-    (SAMPLE.replace("39.984702", "-39.984702").replace("116.318417", "-116.318417").replace(",492,", ",-12,"), None, None),
+    (SAMPLE.replace("52.379189", "52.377719"), None, "invalid_altitude"),
+    (SAMPLE.replace("52.379189", "-52.379189").replace("4.899431", "-4.899431").replace(",492,", ",-12,"), None, None),
     (SAMPLE + ",extra", None, None),
     (SAMPLE.split(",", 1)[0] + "," + SAMPLE.split(",", 2)[2], "malformed", "malformed"),
-    (SAMPLE.replace("39.984702", "x"), "malformed", "malformed"),
-    (SAMPLE.replace("39.984702", "NaN"), "malformed", "malformed"),
-    (SAMPLE.replace("39.984702", "39.9d"), "malformed", "malformed"),
-    (SAMPLE.replace("39.984702", "39.9f"), "malformed", "malformed"),
-    (SAMPLE.replace("2008-10-23", "2008-02-30"), "malformed", "malformed"),
-    (SAMPLE.replace("2008-10-23", "1969-12-31"), "malformed", "malformed"),
+    (SAMPLE.replace("52.379189", "x"), "malformed", "malformed"),
+    (SAMPLE.replace("52.379189", "NaN"), "malformed", "malformed"),
+    (SAMPLE.replace("52.379189", "39.9d"), "malformed", "malformed"),
+    (SAMPLE.replace("52.379189", "39.9f"), "malformed", "malformed"),
+    (SAMPLE.replace("2026-04-12", "2026-02-30"), "malformed", "malformed"),
+    (SAMPLE.replace("2026-04-12", "1969-12-31"), "malformed", "malformed"),
     ("   ", "malformed", "malformed"),
     (None, "malformed", "malformed"),
     (" " + SAMPLE + "\r", None, None),
@@ -135,8 +135,8 @@ def test_idle_gap_starts_a_trajectory_afresh(spark, tmp_dir):
 def test_segments_with_32_bit_coordinates(spark):
     # Two made-up fixes 2.787 m apart near 116 degrees east.
     lines = [
-        "000,20081023025304,39.984702,116.318417,0,492,0,2008-10-23,02:53:04",
-        "000,20081023025304,39.984712,116.318447,0,492,0,2008-10-23,02:53:05",
+        "042,20260412081530,39.984702,116.318417,0,492,0,2026-04-12,08:15:34",
+        "042,20260412081530,39.984712,116.318447,0,492,0,2026-04-12,08:15:35",
     ]
     valid = parse_messages(messages(spark, lines)).filter(F.col("reason").isNull())
     assert _totals(segments_table(valid))[1] == 2.787
