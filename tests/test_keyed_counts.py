@@ -24,7 +24,7 @@ def berths(spark):
 
 
 def test_table_split_into_key_ranges_holds_every_row(spark, berths, tmp_dir):
-    back = spark.read.parquet(write_keyed(berths, f"{tmp_dir}/berths", ["berth"], 3))
+    back = spark.read.parquet(write_keyed(berths, f"{tmp_dir}/berths", "berth", 3))
     assert sorted(r["berth"] for r in back.collect()) == [b for b, _, _ in BERTHS]
 
 

@@ -72,6 +72,11 @@ def with_coord_type(df: DataFrame, coord_type: str = "double") -> DataFrame:
     raise ValueError(f"unknown coordinate type {coord_type!r}")
 
 
+def within_second() -> Column:
+    """True for a paired reading with others of its very time both before (or itself) and after it."""
+    return F.coalesce(F.col("next_ts_ms") == F.col("ts_ms"), F.lit(False)) & (F.col("prev_ts_ms") == F.col("ts_ms"))
+
+
 def segments_table(
     valid: DataFrame,
     by: Sequence[str] = BY_USER_TRAJ,
@@ -93,13 +98,7 @@ def segments_table(
         raise ValueError("segments_table orders by fix time first; use arrival_segments")
     valid = with_coord_type(valid, coord_type)
     paired = with_previous_point(valid, by, order, dedup=dedup, bucket_ms=bucket_ms, lead_col="ts_ms")
-    collapsed = paired.filter(
-        ~(
-            F.coalesce(F.col("next_ts_ms") == F.col("ts_ms"), F.lit(False))
-            & (F.col("prev_ts_ms") == F.col("ts_ms"))
-        )
-    )
-    seg = with_row_key(with_elapsed(with_distance(collapsed)))
+    seg = with_row_key(with_elapsed(with_distance(paired.filter(~within_second()))))
     return seg.select(
         "row_key",
         "user_id",

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from trackhop.operators.upsert import upsert
 from trackhop.plans import archive as AR
+from trackhop.plans import history as H
+from trackhop.plans import maintenance as M
 from trackhop.plans import store as S
 from trackhop.plans import topic as T
 from trackhop.session import new_run_dir
@@ -18,7 +20,7 @@ from trackhop.sinks.feed import as_messages, feed_folder_name, read_feed, stream
 from trackhop.sinks.keyed import write_keyed
 from trackhop.sinks.versioned import committed_versions, read_latest, write_version
 from trackhop.sources.archive import PATH_RE
-from trackhop.sources.tables import track_files
+from trackhop.sources.tables import stored_readings, stored_segments, track_files
 from trackhop.streaming.ingest import IngestRun, read_segments, start_ingest
 
 
@@ -74,7 +76,7 @@ def compact_segments_store(spark: SparkSession, folder: str, path: str | None =
     """
     path = path or new_run_dir(spark, "segments-compacted")
     typed = S.stored_segments_typed(spark, folder).drop("alt")
-    write_keyed(typed, path, ["row_key"], ranges)
+    write_keyed(typed, path, "row_key", ranges)
     return spark.read.parquet(path).select(*typed.columns, F.col("key_range").cast("int"))
 
 
@@ -97,6 +99,57 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder)
 
 
+def run_history_rebuild(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Rebuild readings and segments from all sources, setting rejected rows aside with a reason."""
+    names = ("readings", "segments", "rejected_lines", "rejected_messages", "rejected_stored_readings")
+    paths = {k: f"{out}/{k}" for k in names}
+    H.all_fixes(spark, folder).write.mode("errorifexists").parquet(paths["readings"])
+    stored = S.stored_readings_typed(spark, folder).withColumn("reason", H.stored_fix_problem())
+    tables = {
+        "segments": H.with_hops(spark.read.parquet(paths["readings"])),
+        "rejected_lines": AR.archive_rejects(spark, folder),
+        "rejected_messages": T.topic_quarantine(spark, folder),
+        "rejected_stored_readings": stored.where("reason IS NOT NULL"),
+    }
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(paths[name])
+    return paths
+
+
+def _run_upsert(old: DataFrame, new: DataFrame, store_root: str, batch_id: int) -> list[int]:
+    spark = old.sparkSession
+    done = committed_versions(spark, store_root)
+    if batch_id not in done:
+        if done and batch_id < done[-1]:
+            raise ValueError(f"batch {batch_id} comes before the committed batch {done[-1]}")
+        latest = read_latest(spark, store_root)
+        write_version(upsert(old if latest is None else latest, new, "row_key", origin=None), store_root, batch_id)
+    return committed_versions(spark, store_root)
+
+
+def run_readings_upsert(spark: SparkSession, folder: str, store_root: str, batch_id: int) -> list[int]:
+    """Merge the topic's readings into the readings store as version ``batch_id`` of ``store_root``.
+
+    The first batch builds on the store in ``folder``, later ones on the latest
+    version, which stays readable. A batch id that is committed already changes
+    nothing. Returns the committed versions.
+    """
+    old = S.stored_readings_typed(spark, folder).select(*S.READINGS_OUT)
+    return _run_upsert(old, S.new_readings(spark, folder), store_root, batch_id)
+
+
+def run_segments_upsert(spark: SparkSession, folder: str, store_root: str, batch_id: int) -> list[int]:
+    """As :func:`run_readings_upsert`, for the topic's segments and the segments store."""
+    old = S.stored_segments_typed(spark, folder).select(*S.SEGMENTS_OUT)
+    return _run_upsert(old, S.new_segments_by_store_key(spark, folder), store_root, batch_id)
+
+
+def run_user_backfill(spark: SparkSession, folder: str, store_root: str, version: int) -> str:
+    """Write the segments store with the users found again as version ``version`` of ``store_root``."""
+    found = M.with_found_users(stored_segments(spark, folder), stored_readings(spark, folder))
+    return write_version(found.drop("status"), store_root, version)
+
+
 def run_daily_upsert(spark: SparkSession, folder: str, store_root: str) -> list[int]:
     """Load the topic into the readings store one UTC day at a time.
 

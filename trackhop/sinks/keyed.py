@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_key_ranges(df: DataFrame, key: Sequence[str], ranges: int = 5, name: str = "key_range") -> DataFrame:
-    """Add ``name``: the range (0..ranges-1) each row falls in, ranges contiguous in key order.
+# Pieces per range that are counted to find where the ranges start.
+PIECES = 32
 
-    ``repartitionByRange`` samples the keys to cut ranges of about equal size;
-    each task then holds exactly one range.
-    """
-    return df.repartitionByRange(ranges, *key).withColumn(name, F.spark_partition_id())
 
+def range_starts(df: DataFrame, key: str, ranges: int) -> list[str]:
+    """The first key of each range but the first, for ranges of about equal size.
 
-def write_keyed(df: DataFrame, path: str, key: Sequence[str], ranges: int = 5, name: str = "key_range") -> str:
-    """Write a new table at ``path`` (failing if it exists), one folder per key range,
-    files sorted by the key so Parquet statistics prune key scans."""
-    ranged = with_key_ranges(df, key, ranges, name).sortWithinPartitions(name, *key)
+    Only ``key`` is read. The keys are cut into many more pieces than ranges; one
+    row per piece reaches the driver.
+    """
+    pieces = df.select(key).repartitionByRange(PIECES * ranges, key).groupBy(F.spark_partition_id().alias("piece"))
+    sizes = sorted(pieces.agg(F.min(key).alias("first"), F.count("*").alias("n")).collect())
+    total, before, starts = sum(p["n"] for p in sizes), 0, []
+    for piece in sizes:
+        if before * ranges >= (len(starts) + 1) * total:
+            starts.append(piece["first"])
+        before += piece["n"]
+    return starts
+
+
+def write_keyed(df: DataFrame, path: str, key: str, ranges: int = 5, name: str = "key_range") -> str:
+    """Write a new table at ``path`` (failing if it exists), one folder per key range.
+
+    Ranges are contiguous in key order. Each is written by as many tasks as its
+    size asks for; every file is sorted by the key and covers a stretch of its
+    own, so Parquet statistics prune key scans.
+    """
+    in_range = sum((F.coalesce(F.col(key) >= s, F.lit(False)).cast("int") for s in range_starts(df, key, ranges)), F.lit(0))
+    ranged = df.withColumn(name, in_range).repartitionByRange(name, key).sortWithinPartitions(name, key)
     ranged.write.mode("errorifexists").partitionBy(name).parquet(path)
     return path

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackhop.operators.parse import parse_messages
-from trackhop.operators.readings import MESSAGE_ID, latest_per_key
+from trackhop.operators.readings import ARRIVAL, MESSAGE_ID, latest_per_key
 
 DELTA_SCHEMA = (
     "user_id string, traj_id string, d_segments bigint, d_distance_m double, d_duration_ms bigint, "
@@ -60,6 +60,22 @@ def start_user_collection_period(
     return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_latest_positions(
+    messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Every user's newest reading; each micro-batch emits the users it read.
+
+    The state is one row per user. Copies of a message and late readings never
+    win over a newer one, so no message ids are remembered.
+    """
+    valid = parse_messages(messages).filter(F.col("reason").isNull())
+    agg = latest_per_key(
+        valid, ["user_id"], ["ts_ms", *ARRIVAL], ["traj_id", "lat", "lon", "alt", "ts_ms", "partition", "offset"]
+    )
+    w = agg.writeStream.outputMode("update").foreachBatch(_upsert_sink(out))
+    return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
 def read_latest(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
     """Current rows of an update-mode output: per key, the row of the latest batch."""
     df = spark.read.parquet(out)
