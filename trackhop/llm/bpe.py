@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -86,11 +87,14 @@ class MergeAutomaton:
 
     def _arcs_at(self, word: bytes, start: int) -> list[tuple[int, int]]:
         """The tokens that spell a part of ``word`` from ``start``, each with its end, longest last."""
-        found, end = [], start + 1
-        while end <= len(word) and (token := self.spelled.get(word[start:end], -1)) != -1:
-            if token is not None:
-                found.append((token, end))
-            end += 1
+        found, spelled = [], self.spelled
+        for end in range(start + 1, len(word) + 1):
+            token = spelled.get(word[start:end], -1)
+            if token is None:
+                continue
+            if token < 0:
+                break
+            found.append((token, end))
         return found
 
     def encode(self, word: bytes) -> list[int]:
@@ -99,6 +103,8 @@ class MergeAutomaton:
         Longer arcs are tried first. Every prefix has a single path, so a place
         from which no path leads on is never visited again.
         """
+        if (whole := self.arcs.get(word)) is not None:
+            return [whole]
         path: list[int] = []
         starts, untried, dead = [0], [self._arcs_at(word, 0)], set()
         while starts[-1] < len(word):
@@ -147,7 +153,7 @@ class Tokenizer:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<i4").tobytes()
+    return struct.pack(f"<{len(ids)}i", *ids)
 
 
 class _RememberedWords(dict):
@@ -196,7 +202,7 @@ def decode(ids: Column, definition) -> Column:
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(definition.value)
-        return pa.array((tokenizer.decode(r.as_py() or []) for r in rows), pa.string())
+        return pa.array((tokenizer.decode(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows), pa.string())
 
     return texts(ids)
 
