@@ -57,6 +57,8 @@ class MergeAutomaton:
                 self.arcs[labels[merged]] = merged
         # Beginnings of labels are entries too, without a token, so that a search can stop early.
         self.spelled = {label[:n]: None for label in self.arcs for n in range(1, len(label))} | self.arcs
+        self.lengths = {token: len(label) for label, token in self.arcs.items()}
+        self.shorter = {token: self._shorter(label) for label, token in self.arcs.items()}
         self.known: dict[int, bool] = {}
 
     def follows(self, token: int, following: int, before: float = float("inf")) -> bool:
@@ -85,17 +87,21 @@ class MergeAutomaton:
             joins = self.known[key] = self.follows(token, following)
         return joins
 
-    def _arcs_at(self, word: bytes, start: int) -> list[tuple[int, int]]:
-        """The tokens that spell a part of ``word`` from ``start``, each with its end, longest last."""
-        found, spelled = [], self.spelled
+    def _shorter(self, label: bytes) -> int | None:
+        """The token with the longest label that ``label`` begins with, itself left out."""
+        return next((t for n in range(len(label) - 1, 0, -1) if (t := self.arcs.get(label[:n])) is not None), None)
+
+    def _longest_at(self, word: bytes, start: int) -> int:
+        """The token with the longest label that ``word`` has at ``start``."""
+        longest, spelled = -1, self.spelled
         for end in range(start + 1, len(word) + 1):
             token = spelled.get(word[start:end], -1)
             if token is None:
                 continue
             if token < 0:
                 break
-            found.append((token, end))
-        return found
+            longest = token
+        return longest
 
     def encode(self, word: bytes) -> list[int]:
         """The one path of tokens that spells ``word``.
@@ -106,18 +112,19 @@ class MergeAutomaton:
         if (whole := self.arcs.get(word)) is not None:
             return [whole]
         path: list[int] = []
-        starts, untried, dead = [0], [self._arcs_at(word, 0)], set()
-        while starts[-1] < len(word):
-            if not untried[-1]:
-                dead.add(starts.pop())
-                untried.pop()
-                path.pop()
-                continue
-            token, end = untried[-1].pop()
+        start, dead, lengths = 0, set(), self.lengths
+        token = self._longest_at(word, 0)
+        while start < len(word):
+            end = start + lengths[token]
             if end not in dead and (not path or self._joins(path[-1], token)):
                 path.append(token)
-                starts.append(end)
-                untried.append(self._arcs_at(word, end))
+                start = end
+                token = self._longest_at(word, start)
+                continue
+            while (token := self.shorter[token]) is None:
+                dead.add(start)
+                token = path.pop()
+                start -= lengths[token]
         return path
 
 
