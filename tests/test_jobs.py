@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same_rows, data_dir
+from tests.helpers import equator_line, messages
 from trackhop.plans import archive as AR
 from trackhop.plans import jobs as J
 from trackhop.plans import store as S
@@ -86,6 +89,31 @@ def test_daily_upsert_job_equals_one_pass(spark, tmp_dir):
     assert J.run_daily_upsert(spark, folder, tmp_dir) == versions
 
 
+def test_daily_upsert_resumes_and_takes_late_days(spark, tmp_dir, monkeypatch):
+    # One second of user a on three days, and one of user b on the second only.
+    sent = messages(spark, [equator_line("a", "t", 0, lon) for lon in (1, 2, 3)] + [equator_line("b", "t", 0, 9)])
+    sent = sent.withColumn("timestamp", F.expr("timestamp + make_dt_interval(CAST(if(offset = 3, 1, offset) AS INT))")).cache()
+    for name, rows in {"early": sent.where("offset IN (0, 2)"), "all": sent}.items():
+        rows.write.parquet(f"{tmp_dir}/{name}/feed_messages.parquet")
+        spark.read.parquet(data_dir("odd") + "/stored_readings.parquet").limit(3).write.parquet(f"{tmp_dir}/{name}/stored_readings.parquet")
+    store = f"{tmp_dir}/store"
+
+    def failing(df, root, version):
+        if version == 2:
+            raise OSError("made up for the test")
+        return write_version(df, root, version)
+
+    with monkeypatch.context() as m:
+        m.setattr(J, "write_version", failing)
+        with pytest.raises(OSError):
+            J.run_daily_upsert(spark, f"{tmp_dir}/early", store)
+    assert committed_versions(spark, store) == [0, 1]
+    assert J.run_daily_upsert(spark, f"{tmp_dir}/early", store) == [0, 1, 2]
+    assert J.run_daily_upsert(spark, f"{tmp_dir}/all", store) == [0, 1, 2, 3]
+    got = {r.user_id: r.lon for r in read_latest(spark, store).where("traj_id = 't'").collect()}
+    assert got == {"a": 3.0, "b": 9.0}
+
+
 def test_upsert_is_idempotent(spark):
     from trackhop.operators.upsert import upsert
 

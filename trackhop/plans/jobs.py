@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackhop.functions import utc_day
 from trackhop.operators.upsert import upsert
 from trackhop.plans import archive as AR
 from trackhop.plans import history as H
@@ -18,9 +19,9 @@ from trackhop.plans import topic as T
 from trackhop.session import new_run_dir
 from trackhop.sinks.feed import as_messages, feed_folder_name, read_feed, stream_feed, write_feed
 from trackhop.sinks.keyed import write_keyed
-from trackhop.sinks.versioned import committed_versions, read_latest, write_version
+from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_version
 from trackhop.sources.archive import PATH_RE
-from trackhop.sources.tables import stored_readings, stored_segments, track_files
+from trackhop.sources.tables import feed_messages, stored_readings, stored_segments, track_files
 from trackhop.streaming.ingest import IngestRun, read_segments, start_ingest
 
 
@@ -153,18 +154,24 @@ def run_user_backfill(spark: SparkSession, folder: str, store_root: str, version
 def run_daily_upsert(spark: SparkSession, folder: str, store_root: str) -> list[int]:
     """Load the topic into the readings store one UTC day at a time.
 
-    Version 0 is the store as it is; version ``i`` is day ``i`` (in date
-    order) upserted onto version ``i - 1``. Each day is one committed
-    version; a rerun skips committed days and resumes after the last one.
+    Version 0 is the store as it is. Each day not yet loaded is upserted onto
+    the latest version as the next one, and ``days`` below the store names each
+    version's day. A rerun resumes after the last committed day. A day that
+    lands after later ones is loaded too; where a later day has the same row
+    key, that day's reading stays.
     """
-    batches = S.daily_batches(spark, folder)
-    days = [r["day"] for r in batches.select("day").distinct().orderBy("day").collect()]
     write_version(S.stored_readings_typed(spark, folder).select(*S.READINGS_OUT), store_root, 0)
-    done = set(committed_versions(spark, store_root))
-    for i, day in enumerate(days, start=1):
-        if i in done:
-            continue
-        prev = read_latest(spark, store_root)
-        new = S.day_readings(batches.filter(F.col("day") == F.lit(day)))
-        write_version(upsert(prev, new, "row_key", origin=None), store_root, i)
+    log = f"{store_root.rstrip('/')}/days"
+    versions = committed_versions(spark, store_root)
+    logged = [version_path(log, v) for v in versions[1:]]
+    loaded = {r.day for r in spark.read.parquet(*logged).collect()} if logged else set()
+    sent = feed_messages(spark, folder).select(utc_day(F.unix_millis("timestamp")).alias("day"))
+    for day in sorted({r.day for r in sent.distinct().collect()} - loaded):
+        version = committed_versions(spark, store_root)[-1] + 1
+        new = S.day_readings(S.daily_batches(spark, folder, [day, *(d for d in loaded if d > day)]))
+        merged = upsert(read_latest(spark, store_root), new, "row_key", origin=None)
+        # The day is named first: it counts once its version is committed.
+        spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(version_path(log, version))
+        write_version(merged, store_root, version)
+        loaded.add(day)
     return committed_versions(spark, store_root)

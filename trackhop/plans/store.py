@@ -8,6 +8,9 @@ never change the one being read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +18,21 @@ from pyspark.sql import functions as F
 from trackhop.functions import MAX_LONG, haversine_m, reversed_time_key, utc_day
 from trackhop.operators import analytics as A
 from trackhop.operators import keyed as K
-from trackhop.operators.readings import latest_per_key
+from trackhop.operators.parse import parse_messages
+from trackhop.operators.readings import distinct_messages, latest_per_key
 from trackhop.operators.scan import rank_within
 from trackhop.operators.segments import elapsed_ms
 from trackhop.operators.upsert import upsert
 from trackhop.plans import topic as T
 from trackhop.sources.tables import (
+    feed_messages,
     readings_typed,
     segments_typed,
     stored_readings,
     stored_segments,
 )
 
+DAY_MS = 86_400_000
 READINGS_OUT = ("row_key", "user_id", "traj_id", "lat", "lon", "alt", "ts_ms")
 SEGMENTS_OUT = (
     "row_key",
@@ -243,9 +249,17 @@ def upsert_segments_store(spark: SparkSession, folder: str) -> DataFrame:
     return upsert(old, new_segments_by_store_key(spark, folder), "row_key")
 
 
-def daily_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct valid messages with ``day``, the UTC date of their send time."""
-    v = T.distinct_valid(spark, folder)
+def daily_batches(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Distinct valid messages with ``day``, the UTC date of their send time.
+
+    With ``days``, only messages of these dates are read and parsed.
+    """
+    landed = feed_messages(spark, folder)
+    if days is not None:
+        at = lambda day: F.timestamp_millis(F.lit((day - date(1970, 1, 1)).days * DAY_MS))
+        sent = F.col("timestamp")
+        landed = landed.where(reduce(or_, ((sent >= at(d)) & (sent < at(d + timedelta(days=1))) for d in days)))
+    v = distinct_messages(parse_messages(landed).where("reason IS NULL"))
     return v.withColumn("day", utc_day(F.unix_millis(F.col("timestamp"))))
 
 
