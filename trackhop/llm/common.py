@@ -4,20 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackhop.session import checkpoint_root
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept in the shared checkpoint folder.
-
-    Later steps read the stored rows, also after executors are lost.
-    """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return df.checkpoint()
