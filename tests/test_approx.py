@@ -66,3 +66,9 @@ def test_segment_distance_quantiles(spark, scale):
             ranks = [i + 1 for i, x in enumerate(xs) if x == got]
             assert ranks, "estimate is not a value of the user"
             assert min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)
+
+
+@pytest.mark.parametrize("query", [T.approx_trajectories_per_user, T.approx_daily_active_users])
+def test_estimates_shuffle_no_messages(spark, query):
+    plan = query(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -78,7 +78,7 @@ def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
 def archive_topic_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Trajectories of the archive and the topic side by side, with point counts."""
     a = kept_lines(spark, folder).groupBy("user_id", "traj_id").agg(F.count_distinct("ts_ms").alias("n_archive"))
-    t = T.distinct_valid(spark, folder).groupBy("user_id", "traj_id").agg(
+    t = T.valid_readings(spark, folder).groupBy("user_id", "traj_id").agg(
         F.count_distinct("ts_ms").alias("n_topic")
     )
     j = a.join(t, ["user_id", "traj_id"], "full_outer").select(

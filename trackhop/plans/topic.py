@@ -157,7 +157,7 @@ def topic_top_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_top_users(spark: SparkSession, folder: str) -> DataFrame:
     """Ten users with the most distinct trajectories among valid readings."""
-    return A.top_users_by_trajectories(A.user_trajectory_count(distinct_valid(spark, folder)))
+    return A.top_users_by_trajectories(A.user_trajectory_count(valid_readings(spark, folder)))
 
 
 def topic_collection_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,14 +293,14 @@ def approx_heavy_keys(spark: SparkSession, folder: str, min_share: float = 0.007
 
 def approx_trajectories_per_user(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct trajectories per user."""
-    return distinct_valid(spark, folder).groupBy("user_id").agg(
+    return valid_readings(spark, folder).groupBy("user_id").agg(
         F.approx_count_distinct("traj_id", rsd).alias("approx_trajectories")
     )
 
 
-def approx_daily_active_users(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users with valid readings per UTC day."""
-    v = distinct_valid(spark, folder).withColumn("day", utc_day(F.col("ts_ms")))
+    v = valid_readings(spark, folder).withColumn("day", utc_day(F.col("ts_ms")))
     return v.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 
 
