@@ -19,10 +19,10 @@ def slow_dedup(docs):
     for i, text in sorted(docs.items()):
         kept = []
         for line in (text or "").split("\n"):
-            counts = len(line) >= 20 and line.strip(" ") != ""
-            if not counts or not any(abs(len(line) - len(s)) <= 2 and distance(line, s) <= 2 for s in seen):
+            close = lambda s: min(len(line), len(s)) >= 20 and abs(len(line) - len(s)) <= 2 and distance(line, s) <= 2
+            if not line.strip() or not any(line == s or close(s) for s in seen):
                 kept.append(line)
-            if counts:
+            if line.strip():
                 seen.append(line)
         out[i] = text if text is None else "\n".join(kept)
     return out
@@ -47,6 +47,13 @@ def test_result_matches_all_pairs(spark):
     assert all(r.n_lines - r.n_removed >= 0 for r in got) and sum(r.n_removed for r in got) > 50
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "Menu\nfirst\n\t\n\r"), (2, "Menu\nMenus\n\t\n\r\n}"), (3, "second\nMenu\n\n}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert got == {1: "Menu\nfirst\n\t\n\r", 2: "Menus\n\t\n\r\n}", 3: "second\n"}
+
+
 def test_large_tables_join_by_shuffle_with_the_same_result(spark, monkeypatch):
     line = "a line that many documents share"
     rows = [(i, f"{line}\nown text of document number {i * 1117:010d}") for i in range(20)] + [(None, line), (3, None)]

@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line of the corpus, up to a few edits.
+"""Removal of lines that repeat an earlier line of the corpus, long ones up to a few edits.
 
 Only DataFrame expressions run. Whole texts are not shuffled: lines travel as
 hashes, and the text of a line is fetched only to verify a candidate pair.
@@ -15,8 +15,9 @@ from trackhop.llm.common import read_table
 from trackhop.session import checkpointed
 
 MAX_EDITS = 2
-# Shorter lines repeat by chance, in tables, lists and code, and stay.
+# Within a few edits, shorter lines can say something else. They repeat a line only if they equal it.
 MIN_CHARS = 20
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 # Frequent letters whose counts tell most unlike lines apart before their texts are read.
 COUNTED_LETTERS = "eaniortshldcumpg"
 # Tables of at most so many rows of fixed width are broadcast; larger ones are joined by shuffle.
@@ -61,10 +62,10 @@ def _letters_apart(a: Column, b: Column) -> Column:
     return reduce(Column.__add__, (F.least(apart(i), 16 - apart(i)) for i in range(len(COUNTED_LETTERS))))
 
 
-def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
-    """One row per line long enough to count: its hashes, its place and ``columns`` of it."""
+def _lines(docs: DataFrame, *columns: Column, min_chars: int = 1) -> DataFrame:
+    """One row per line that is not blank and long enough: its hashes, its place and ``columns`` of it."""
     lines = docs.where("id IS NOT NULL").select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where((F.length("line") >= MIN_CHARS) & (F.trim("line") != ""))
+    lines = lines.where((F.length("line") >= min_chars) & (F.ltrim("line", F.lit(WHITESPACE)) != ""))
     place = F.struct("id", "at").alias("place")
     return lines.select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), place, *columns)
 
@@ -76,10 +77,11 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines that share a segment and have similar letters, as hashes."""
+    """Pairs of different long lines that share a segment and have similar letters, as hashes."""
     line = F.col("line")
     keys = own_segments(line, edits) + probed_segments(line, edits)
-    found = _lines(docs, F.array(*keys).alias("keys"), _letter_counts(line).alias("letters"), F.length("line").alias("size"))
+    columns = F.array(*keys).alias("keys"), _letter_counts(line).alias("letters"), F.length("line").alias("size")
+    found = _lines(docs, *columns, min_chars=MIN_CHARS)
     once = found.groupBy("h").agg(*(F.first(c).alias(c) for c in ("keys", "letters", "size")))
     n = edits + 1
     own = once.select("h", "letters", "size", F.explode(F.slice("keys", 1, n)).alias("key"))
@@ -110,10 +112,10 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, id_col: str = "doc_i
     """Per document, the numbers (from 0) of its lines that repeat an earlier line.
 
     Lines are taken in order of document id and place. A line repeats another
-    if it equals it or is at most ``edits`` insertions, deletions or
-    substitutions away. Lines of fewer than ``MIN_CHARS`` characters and blank
-    lines never count, nor do documents with a null id or text. Rows that share
-    an id are one document. Returns the id and ``repeats``.
+    if it equals it or, where both have ``MIN_CHARS`` characters or more, is at
+    most ``edits`` insertions, deletions or substitutions away. Blank lines
+    never count, nor do documents with a null id or text. Rows that share an id
+    are one document. Returns the id and ``repeats``.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = _lines(docs).groupBy("h", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n"))
