@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,60 +23,125 @@ NOTICE = pa.struct([("license", pa.string()), ("dice", pa.float64()), ("line", p
 NOTICE_SQL = "array<struct<license: string, dice: double, line: bigint, n_lines: bigint>>"
 
 
+def _words(text: str) -> list[str]:
+    return WORD.findall(text.lower().replace("licence", "license"))
+
+
 def bigrams(text: str) -> set[tuple[str, str]]:
     """Word pairs of the text in lower case, without punctuation, ``licence`` spelled ``license``."""
-    words = WORD.findall(text.lower().replace("licence", "license"))
+    words = _words(text)
     return set(zip(words, words[1:]))
 
 
 @cache
-def _templates() -> tuple[list[tuple[str, set]], set]:
-    known = [(name, bigrams(text)) for name, texts in TEMPLATES.items() for text in texts]
-    return known, set().union(*(b for _, b in known))
+def _templates() -> tuple[list[tuple[str, set, int]], set]:
+    """Each template's licence, word pairs and their number with repeats; and the pairs of all."""
+    known = [(name, bigrams(text), len(_words(text)) - 1) for name, texts in TEMPLATES.items() for text in texts]
+    return known, set().union(*(pairs for _, pairs, _ in known))
 
 
-def best_license(text: str, least: float = MIN_DICE) -> tuple[str, float] | None:
-    """The most similar template's licence and coefficient, if that is ``least`` or more.
+@cache
+def _telling_pairs(least: float) -> dict[tuple[str, str], list[int]]:
+    """Templates by so many of their word pairs that a passage as similar as ``least`` has one of them.
+
+    Such a passage lacks at most ``1 - least / (2 - least)`` of a template's
+    pairs. Those with the longest words are taken, as they are rare elsewhere.
+    """
+    telling = defaultdict(list)
+    for k, (_, pairs, _) in enumerate(_templates()[0]):
+        lacking = int(len(pairs) * (1 - least / (2 - least)) + 1e-9)
+        for pair in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p))[: lacking + 1]:
+            telling[pair].append(k)
+    return dict(telling)
+
+
+def _best_template(found: set, least: float) -> tuple[int, float] | None:
+    """The most similar template and its coefficient, if that is ``least`` or more.
 
     Two sets can reach ``least`` only if neither is larger than the other by
     more than a factor of ``(2 - least) / least``; other templates are skipped.
     """
-    found = bigrams(text)
     known, common = _templates()
     shared = found & common
+    if not shared:
+        return None
     ratio = (2 - least) / least + 1e-9  # for rounding
     best = None
-    for name, template in known:
+    for k, (_, template, _) in enumerate(known):
         n, m = len(found), len(template)
         if m <= ratio * len(shared) and n <= ratio * m:
             dice = 2 * len(shared & template) / (n + m)
             if dice >= least and (best is None or dice > best[1]):
-                best = name, dice
+                best = k, dice
     return best
 
 
-def _passages(text: str) -> Iterator[tuple[str, int, int]]:
-    """Each line, and each paragraph of several lines, with its first line and number of lines."""
-    first, block = 0, []
-    for i, line in enumerate([*text.split("\n"), ""]):
+def best_license(text: str, least: float = MIN_DICE) -> tuple[str, float] | None:
+    """The most similar template's licence and coefficient, if that is ``least`` or more."""
+    best = _best_template(bigrams(text), least)
+    return best and (_templates()[0][best[0]][0], best[1])
+
+
+def _passages(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Each line, and each paragraph of several lines, as its first line and the line after it."""
+    first = 0
+    for i, line in enumerate([*lines, ""]):
         if line.strip():
-            yield line, i, 1
-            block.append(line)
+            yield i, i + 1
         else:
-            if len(block) > 1:
-                yield "\n".join(block), first, len(block)
-            first, block = i + 1, []
+            if i - first > 1:
+                yield first, i
+            first = i + 1
+
+
+def _similar_windows(pairs: list[tuple[str, str]], least: float) -> Iterator[tuple[int, float, int, int]]:
+    """(template, coefficient, start, end) of all runs of a template's size that are similar to it."""
+    telling = _telling_pairs(least)
+    if telling.keys().isdisjoint(pairs):
+        return
+    known, _ = _templates()
+    starts: dict[int, set[int]] = defaultdict(set)
+    for at, pair in enumerate(pairs):
+        for k in telling.get(pair, ()):
+            starts[k].update(range(max(at - known[k][2] + 1, 0), at + 1))
+    for k, places in starts.items():
+        _, template, size = known[k]
+        for start in places:
+            window = set(pairs[start : start + size])
+            dice = 2 * len(window & template) / (len(window) + len(template))
+            if dice >= least:
+                yield k, dice, start, min(start + size, len(pairs))
 
 
 def find_licenses(text: str | None, least: float = MIN_DICE) -> list[dict]:
-    """Licence notices that make up a line of the text, or a paragraph without such a line, in order."""
-    found: list[dict] = []
-    for passage, line, n_lines in _passages(text or ""):
-        if found and found[-1]["line"] >= line:
-            continue
-        if best := best_license(passage, least):
-            found.append({"license": best[0], "dice": round(best[1], 4), "line": line, "n_lines": n_lines})
-    return found
+    """Licence notices of the text in order, wherever they stand in a line or paragraph.
+
+    Lines, paragraphs and all runs of as many words as a template has are
+    compared. Of overlapping notices, that with the most word pairs of its
+    template counts, then the most similar one.
+    """
+    lines = (text or "").split("\n")
+    by_line = [_words(line) for line in lines]
+    words = [w for line in by_line for w in line]
+    first_word = list(accumulate(map(len, by_line), initial=0))
+    pairs = list(zip(words, words[1:]))
+    similar = list(_similar_windows(pairs, least))
+    for line, end in _passages(lines):
+        start, stop = first_word[line], max(first_word[end] - 1, first_word[line])
+        if best := _best_template(set(pairs[start:stop]), least):
+            similar.append((*best, start, stop))
+    notices = []
+    for k, dice, start, stop in similar:
+        name, template, _ = _templates()[0][k]
+        at = [i for i in range(start, stop) if pairs[i] in template]
+        notices.append((-len({pairs[i] for i in at}), -dice, at[0], at[-1] + 2, k, name))
+    taken, found = bytearray(len(words)), []
+    for _, dice, start, stop, _, name in sorted(notices):
+        if 1 not in taken[start:stop]:
+            taken[start:stop] = b"\1" * (stop - start)
+            line, last = (bisect_right(first_word, i) - 1 for i in (start, stop - 1))
+            found.append((start, {"license": name, "dice": round(-dice, 4), "line": line, "n_lines": last - line + 1}))
+    return [notice for _, notice in sorted(found, key=lambda f: f[0])]
 
 
 def licenses(text: Column, least: float = MIN_DICE) -> Column:
