@@ -40,3 +40,15 @@ def test_faulty_archives_say_what_is_wrong():
         *first, last = records(good + bad)
         assert [r["page_id"] for r in first] == [1] and last["problem"] and last["page_id"] is None
     assert records(b"") == []
+
+
+def test_records_after_an_unreadable_one_are_read():
+    payload = os.urandom(300_000)
+    good = warc._record(1, "u", payload, hashlib.sha1(payload).hexdigest(), None, "2026-01-01T00:00:00Z")
+    plain = gzip.decompress(good)
+    # Headers made faulty for the test.
+    changes = [(b"\r\nContent-Length: 300", b"\r\nContent-Length: 9"), (b"sha1:", b"sha1:1"), (b"urn:uuid:", b"urn:x:"), (b"Content-Length", b"Length")]
+    for old, new in changes:
+        assert old in plain
+        rows = records(good + gzip.compress(plain.replace(old, new)) + good)
+        assert [(r["page_id"], r["problem"] is None) for r in rows] == [(1, True), (None, False), (1, True)]

@@ -132,7 +132,7 @@ def _members(stream) -> Iterator[Iterator[bytes]]:
             if chunk:
                 yield chunk
             elif not had and not member.eof:
-                raise ValueError("the archive ends inside a record")
+                raise EOFError("the archive ends inside a record")
 
     while rest := rest or stream.read(CHUNK):
         yield unpacked()
@@ -174,12 +174,23 @@ def _parse(chunks: Iterator[bytes]) -> dict:
 
 
 def read_records(stream) -> Iterator[dict]:
-    """The records of an archive in order. One that can't be read ends it with a row that says why."""
+    """The records of an archive in order.
+
+    In place of one that can't be read stands a row that says why. Where the
+    compression is damaged, the next record can't be told, and the archive ends.
+    """
+    unread = lambda e: dict.fromkeys(RECORD.names) | {"problem": f"{type(e).__name__}: {e}"}
     try:
         for member in _members(stream):
-            yield _parse(member)
-    except (ValueError, KeyError, zlib.error) as e:
-        yield dict.fromkeys(RECORD.names) | {"problem": str(e)}
+            try:
+                record = _parse(member)
+            except (ValueError, KeyError) as e:
+                record = unread(e)
+                for _ in member:
+                    pass
+            yield record
+    except (EOFError, zlib.error) as e:
+        yield unread(e)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
