@@ -66,6 +66,14 @@ def test_words_a_little_out_of_place_are_a_near_match(spark):
     assert [(m["start"], m["end"], m["exact"]) for m in rows[2].matches] == [(1, 11, True)]
 
 
+def test_a_near_match_at_the_start_belongs_to_its_own_document(spark):
+    texts = ["beta alpha gamma delta", "alpha gamma delta", "beta alpha gamma delta", "alpha gamma delta"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id long, text string")
+    rows = decontaminate.with_benchmark_matches(docs, items).collect()
+    assert {r.doc_id: [m["exact"] for m in r.matches] for r in rows} == {0: [False], 1: [], 2: [False], 3: []}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -69,11 +69,12 @@ class PositionalIndex:
     def postings(self, term: int) -> np.ndarray:
         return self.places[self.ends[term] - self.counts[term] : self.ends[term]]
 
-    def find(self, window: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of a window's matches, and whether every word is in its exact place.
+    def find(self, window: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of a window's matches, places of its rarest term, and whether every word is in its exact place.
 
         Lists are intersected from the rarest term on, each shifted by the
-        term's offset in the window. A word may be up to ``slack`` places off.
+        term's offset in the window. A word may be up to ``slack`` places off,
+        so a start can lie before the document that holds the match.
         """
         offsets = np.argsort(self.counts[window], kind="stable")
         starts = self.postings(window[offsets[0]]) - offsets[0]
@@ -88,14 +89,14 @@ class PositionalIndex:
             starts, exact = starts[near], (exact & (off == 0))[near]
             if not len(starts):
                 break
-        return starts, exact
+        return starts, starts + offsets[0], exact
 
     def matches(self, phrases: Phrases, slack: int) -> Iterator[tuple[int, int, int, int, bool]]:
         """(document, item, start, end, exact) of every window found, in words of the document."""
         for items, windows in phrases.windows:
             for row in np.flatnonzero((self.counts[windows] > 0).all(axis=1)):
-                starts, exact = self.find(windows[row], slack)
-                doc = np.searchsorted(self.first, starts, "right") - 1
+                starts, places, exact = self.find(windows[row], slack)
+                doc = np.searchsorted(self.first, places, "right") - 1
                 start = starts - self.first[doc]
                 end = np.minimum(start + windows.shape[1], self.sizes[doc])
                 yield from zip(doc.tolist(), repeat(int(items[row])), np.maximum(start, 0).tolist(), end.tolist(), exact.tolist())
