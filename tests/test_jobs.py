@@ -89,6 +89,19 @@ def test_daily_upsert_job_equals_one_pass(spark, tmp_dir):
     assert J.run_daily_upsert(spark, folder, tmp_dir) == versions
 
 
+def test_daily_upsert_loads_a_day_again_when_more_of_it_has_landed(spark, tmp_dir):
+    sent = messages(spark, [equator_line("a", "t", 0, 1), equator_line("b", "t", 0, 9)]).withColumn("timestamp", F.expr("TIMESTAMP '2020-01-01'")).cache()
+    for name, rows in {"early": sent.where("offset = 0"), "all": sent}.items():
+        rows.write.parquet(f"{tmp_dir}/{name}/feed_messages.parquet")
+        spark.read.parquet(data_dir("odd") + "/stored_readings.parquet").limit(3).write.parquet(f"{tmp_dir}/{name}/stored_readings.parquet")
+    store = f"{tmp_dir}/store"
+    assert J.run_daily_upsert(spark, f"{tmp_dir}/early", store) == [0, 1]
+    assert J.run_daily_upsert(spark, f"{tmp_dir}/all", store) == [0, 1, 2]
+    assert J.run_daily_upsert(spark, f"{tmp_dir}/all", store) == [0, 1, 2]
+    got = {r.user_id: r.lon for r in read_latest(spark, store).where("traj_id = 't'").collect()}
+    assert got == {"a": 1.0, "b": 9.0}
+
+
 def test_daily_upsert_resumes_and_takes_late_days(spark, tmp_dir, monkeypatch):
     # One second of user a on three days, and one of user b on the second only.
     sent = messages(spark, [equator_line("a", "t", 0, lon) for lon in (1, 2, 3)] + [equator_line("b", "t", 0, 9)])

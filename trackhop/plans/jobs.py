@@ -156,22 +156,33 @@ def run_daily_upsert(spark: SparkSession, folder: str, store_root: str) -> list[
 
     Version 0 is the store as it is. Each day not yet loaded is upserted onto
     the latest version as the next one, and ``days`` below the store names each
-    version's day. A rerun resumes after the last committed day. A day that
-    lands after later ones is loaded too; where a later day has the same row
-    key, that day's reading stays.
+    version's day and how many messages it had. A rerun resumes after the last
+    committed day, and loads a day again if it has more messages by then. A day
+    that lands after later ones is loaded too; where a later day has the same
+    row key, that day's reading stays.
     """
     write_version(S.stored_readings_typed(spark, folder).select(*S.READINGS_OUT), store_root, 0)
     log = f"{store_root.rstrip('/')}/days"
     versions = committed_versions(spark, store_root)
     logged = [version_path(log, v) for v in versions[1:]]
-    loaded = {r.day for r in spark.read.parquet(*logged).collect()} if logged else set()
-    sent = feed_messages(spark, folder).select(utc_day(F.unix_millis("timestamp")).alias("day"))
-    for day in sorted({r.day for r in sent.distinct().collect()} - loaded):
+    log_schema = "day date, messages bigint"
+    log_rows = spark.read.schema(log_schema).parquet(*logged).groupBy("day").agg(F.max("messages")).collect() if logged else []
+    loaded = {day: messages or 0 for day, messages in log_rows}
+    sent = feed_messages(spark, folder).groupBy(utc_day(F.unix_millis("timestamp")).alias("day")).count()
+    landed = {day: messages for day, messages in sent.collect()}
+    for day in sorted(day for day, messages in landed.items() if messages > loaded.get(day, 0)):
         version = committed_versions(spark, store_root)[-1] + 1
         new = S.day_readings(S.daily_batches(spark, folder, [day, *(d for d in loaded if d > day)]))
         merged = upsert(read_latest(spark, store_root), new, "row_key", origin=None)
         # The day is named first: it counts once its version is committed.
-        spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(version_path(log, version))
+        spark.createDataFrame([(day, landed[day])], log_schema).write.mode("overwrite").parquet(version_path(log, version))
         write_version(merged, store_root, version)
-        loaded.add(day)
+        loaded[day] = landed[day]
     return committed_versions(spark, store_root)
+
+
+def daily_loaded_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings store after :func:`run_daily_upsert` has committed every day to a new store."""
+    store_root = new_run_dir(spark, "daily_upsert")
+    run_daily_upsert(spark, folder, store_root)
+    return read_latest(spark, store_root).select(*S.READINGS_OUT)
