@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -25,12 +27,47 @@ from trackhop.llm.common import read_table
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
 
-# How byte-level vocabularies split a text into words.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-# Words remembered by a Python worker with their tokens.
-REMEMBERED_WORDS = 400_000
+# How byte-level vocabularies split a text into words. ``{s}``, ``{l}`` and ``{n}`` stand for white space, letters and numbers.
+WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{l}]+| ?[{n}]+| ?[^{s}{l}{n}]+|[{s}]+(?![^{s}])|[{s}]+"
+UNICODE = {"s": r"\s", "l": r"\p{L}", "n": r"\p{N}"}
+# The same classes among the first 256 characters, for the faster matcher that knows no Unicode properties.
+LATIN = {"s": r"\t-\r \x85\xa0", "l": "A-Za-zªµºÀ-ÖØ-öø-ÿ", "n": "0-9²³¹¼-¾"}
+# Words remembered by a Python worker since it last started afresh.
+REMEMBERED_WORDS = 500_000
+
+
+class Splitter:
+    """Finds the matches of a word pattern written with the classes above."""
+
+    def __init__(self, pattern: str = WORD_PATTERN):
+        spelled = lambda classes: re.sub(r"\{([sln])\}", lambda m: classes[m[1]], pattern)
+        self.any, self.latin = regex.compile(spelled(UNICODE)).findall, re.compile(spelled(LATIN)).findall
+
+    def __call__(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.any(text)
+        return self.latin(text)
+
+
+class Remembered(dict):
+    """What ``compute`` gives for each word. When full, words not asked for since it was last full are forgotten."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute, self.before = compute, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.before = dict(self)
+            self.clear()
+        found = self.before.get(word)
+        if found is None:
+            found = self.compute(word)
+        if len(word) < 100:
+            self[word] = found
+        return found
 
 
 def _byte_characters() -> dict[str, int]:
@@ -78,7 +115,7 @@ class MergeAutomaton:
             else:
                 return True
 
-    def _joins(self, token: int, following: int) -> bool:
+    def joins(self, token: int, following: int) -> bool:
         """``follows`` after all merges, remembered."""
         key = token << 32 | following
         if (joins := self.known.get(key)) is None:
@@ -116,7 +153,7 @@ class MergeAutomaton:
         token = self._longest_at(word, 0)
         while start < len(word):
             end = start + lengths[token]
-            if end not in dead and (not path or self._joins(path[-1], token)):
+            if end not in dead and (not path or self.joins(path[-1], token)):
                 path.append(token)
                 start = end
                 token = self._longest_at(word, start)
@@ -140,9 +177,11 @@ class Tokenizer:
         self.automaton = MergeAutomaton(labels, [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = labels | {i: t.encode() for t, i in self.special.items()}
+        self.label_table = pa.array(map(self.labels.get, range(max(self.labels) + 1)), pa.large_binary())
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split if self.special else lambda t: [t]
-        self.words = _RememberedWords(self.automaton)
+        self.words = Splitter()
+        self.tokens = Remembered(lambda word: _packed(self.automaton.encode(word.encode())))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids. The strings of special tokens in the text become those tokens."""
@@ -151,34 +190,30 @@ class Tokenizer:
             if i % 2:
                 found.append(_packed([self.special[part]]))
             else:
-                found.extend(map(self.words.__getitem__, WORDS.findall(part)))
+                found.extend(map(self.tokens.__getitem__, self.words(part)))
         return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the tokens, one after the other; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, rows: pa.ListArray) -> pa.StringArray:
+        """``decode`` of many lists of ids: all labels are written in one piece, which is then cut."""
+        written = self.label_table.take(rows.flatten())
+        starts = np.frombuffer(written.buffers()[1], np.int64)[written.offset :]
+        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_numpy()])
+        texts = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(starts[ends]), written.buffers()[2]) if len(written) else pa.array([""] * len(rows))
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            texts = pa.array([self.decode(r or []) for r in rows.to_pylist()])
+        return texts.cast(pa.string())
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}i", *ids)
 
 
-class _RememberedWords(dict):
-    """Tokens by word, as packed integers; starts afresh when full."""
-
-    def __init__(self, automaton: MergeAutomaton):
-        super().__init__()
-        self.automaton = automaton
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        packed = _packed(self.automaton.encode(word.encode()))
-        if len(word) < 100:
-            self[word] = packed
-        return packed
-
-
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer(definition)
@@ -208,8 +243,7 @@ def decode(ids: Column, definition) -> Column:
 
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition.value)
-        return pa.array((tokenizer.decode(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows), pa.string())
+        return _tokenizer(definition.value).decode_all(rows)
 
     return texts(ids)
 
