@@ -107,8 +107,8 @@ def test_sample_time_and_key(spark):
     from trackhop.operators.readings import readings_table
 
     r = readings_table(parse_messages(messages(spark, [SAMPLE])).filter(F.col("reason").isNull())).first()
-    assert r["ts_ms"] == 1224730384000
-    assert r["row_key"] == "000|9223370812124391807"
+    assert r["ts_ms"] == 1775981730000
+    assert r["row_key"] == "042|9223370260873045807"
 
 
 def test_idle_gap_starts_a_trajectory_afresh(spark, tmp_dir):
