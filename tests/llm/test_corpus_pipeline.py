@@ -14,9 +14,9 @@ def test_every_stage_takes_effect(spark, tmp_dir):
     rows += [(110, "too short", "en", "s", 0), (111, None, None, None, None)]
     rows += [(120 + i, f"{shared}\n{words(60)}", "en", "s", 0) for i in range(3)]
     rows += [(130, f"{words(30)} {passage} {words(30)}", "en", "s", 0)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
-        f"{tmp_dir}/documents.parquet"
-    )
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _id long, _lines string, h long, token_ids string"
+    clashing = (7, "x", 8, "y")
+    spark.createDataFrame([r + clashing for r in rows], schema).write.parquet(f"{tmp_dir}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
     out = {r.doc_id: r for r in corpus_pipeline.run(spark, tmp_dir).collect()}
     assert set(out) == {*range(20), 100, 120, 121, 122}

@@ -41,9 +41,10 @@ def test_result_matches_all_pairs(spark):
     docs = {1000: None, 1001: "", 1002: "\n\n", 1003: " " * 30 + "\n" + " " * 30, 1004: "z" * 30_000}
     for i in range(60):
         docs[i] = "\n".join(edited(rng, rng.choice(base), rng.choice([0, 1, 2, 3, 4])) for _ in range(rng.randint(1, 5)))
-    table = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id long, text string, h string")
+    table = spark.createDataFrame([(i, t, *"xyzxyz") for i, t in docs.items()], "doc_id long, text string, h string, id string, _id string, _lines string, repeats string, doc string")
     got = line_dedup.drop_repeated_lines(table).collect()
     assert {r.doc_id: r.text for r in got} == slow_dedup(docs)
+    assert {r[2:8] for r in got} == {tuple("xyzxyz")}
     assert all(r.n_lines - r.n_removed >= 0 for r in got) and sum(r.n_removed for r in got) > 50
 
 
@@ -59,7 +60,7 @@ def test_large_tables_join_by_shuffle_with_the_same_result(spark, monkeypatch):
     rows = [(i, f"{line}\nown text of document number {i * 1117:010d}") for i in range(20)] + [(None, line), (3, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     small = sorted(map(str, line_dedup.drop_repeated_lines(table).collect()))
-    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", -1)
     assert sorted(map(str, line_dedup.drop_repeated_lines(table).collect())) == small
     assert sum(line in row for row in small) == 2
     assert line_dedup.drop_repeated_lines(table.limit(0)).count() == 0

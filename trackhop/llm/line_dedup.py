@@ -20,8 +20,8 @@ MIN_CHARS = 20
 WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 # Frequent letters whose counts tell most unlike lines apart before their texts are read.
 COUNTED_LETTERS = "eaniortshldcumpg"
-# Tables of at most so many rows of fixed width are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+# Tables of at most so many bytes are broadcast; larger ones are joined by shuffle.
+BROADCAST_BYTES = 64_000_000
 
 
 def _segment(line: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
@@ -70,10 +70,11 @@ def _lines(docs: DataFrame, *columns: Column, min_chars: int = 1) -> DataFrame:
     return lines.select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), place, *columns)
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    """``df``, computed, and marked for broadcast if it has few rows."""
+def _sized(df: DataFrame, row_bytes: str = "64L") -> DataFrame:
+    """``df``, computed, and marked for broadcast if it is small."""
     df = checkpointed(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    size = df.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def _candidates(docs: DataFrame, edits: int) -> DataFrame:
@@ -133,18 +134,20 @@ def drop_repeated_lines(
     """The documents without their repeated lines, plus ``n_lines`` and ``n_removed``.
 
     All documents stay, also those left empty. A null text stays null and has
-    no lines. Columns named ``n_lines`` and ``n_removed`` are replaced.
+    no lines. Columns named ``n_lines`` and ``n_removed`` are replaced, all others kept.
     """
-    repeats = repeated_lines(docs, edits, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("repeats").alias("_repeats"))
-    out = docs.withColumn("_lines", F.split(text_col, "\n")).join(_sized(repeats), F.col(id_col) == F.col("_id"), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_repeats")
-    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    counts = {
-        text_col: F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(text),
-        "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.size("_repeats"), F.lit(0)).cast("long"),
+    repeats = repeated_lines(docs, edits, id_col, text_col).toDF("id", "repeats")
+    held = docs.select(F.struct("*").alias("doc"), F.split(text_col, "\n").alias("lines"))
+    out = held.join(_sized(repeats, "64L + 4 * size(repeats)"), F.col("doc")[id_col] == F.col("id"), "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeats")
+    text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    added = {
+        text_col: F.when(F.col("repeats").isNull(), F.col("doc")[text_col]).otherwise(text),
+        "n_lines": F.coalesce(F.size("lines"), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.size("repeats"), F.lit(0)).cast("long"),
     }
-    return out.withColumns(counts).drop("_lines", "_id", "_repeats")
+    columns = {c: F.col("doc")[c] for c in docs.columns} | added
+    return out.select(*(c.alias(name) for name, c in columns.items()))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
