@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from trackhop.operators.breaks import class_starts
 from trackhop.operators.components import connected_components
+from trackhop.operators.scan import rank_within
+from trackhop.operators.simplify import simplified
 from trackhop.plans import topic as T
 from trackhop.plans.history import area_cell
 from trackhop.session import checkpointed
@@ -70,3 +72,10 @@ def trajectory_travel_modes(spark: SparkSession, folder: str, modes: int = 4) ->
     starts = class_starts(speeds.select("_s"), modes)
     mode = reduce(lambda m, start: m + (F.col("_s") >= start).cast("int"), starts[1:], F.lit(1))
     return speeds.select("user_id", "traj_id", "mean_speed_mps", mode.alias("mode"))
+
+
+def trajectory_simplified_lines(spark: SparkSession, folder: str, tolerance_m: float = 10.0) -> DataFrame:
+    """The points a map needs of each trajectory: the line drawn through them passes all readings within ``tolerance_m``."""
+    points = simplified(T.distinct_valid(spark, folder), tolerance_m)
+    numbered = rank_within(points, T.BY, ("ts_ms", "partition", "offset"), "point_no")
+    return numbered.select("user_id", "traj_id", "point_no", "lat", "lon", "ts_ms", "partition", "offset")
