@@ -29,6 +29,21 @@ def build_session(master: str | None = None, app: str = "trackhop", conf: dict |
     return b.getOrCreate()
 
 
+# Streams keep large state on disk, entry by entry.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for one stream: the settings of ``spark`` and those that streams need, which then affect no other query."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **STREAM_CONF}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

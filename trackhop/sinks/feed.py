@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackhop.functions import strip_ws
+from trackhop.session import stream_session
 
 FEED_SUFFIX = ".pltdata"
 DEFAULT_BLOCK_LINES = 200_000
@@ -61,7 +62,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New feed files below ``folder`` as a stream of (path, position, line)."""
-    r = spark.readStream.option("recursiveFileLookup", "true")
+    r = stream_session(spark).readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     df = r.text(f"{folder.rstrip('/')}/*{FEED_SUFFIX}*", wholetext=True)
