@@ -51,3 +51,25 @@ ORDER BY rank LIMIT 10"""
 STREAM_USER_COLLECTION_PERIOD_SQL = PARSED_MESSAGES_SQL + """
 SELECT user_id, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, count(*) AS n_readings
 FROM valid GROUP BY user_id"""
+
+# A reading that arrives more than ten minutes after the last one of its trajectory opens a new run.
+STREAM_TRAJECTORY_IDLE_CLOSE_SQL = PARSED_MESSAGES_SQL + f""", gaps AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER w > INTERVAL 10 MINUTE, true) AS opens
+  FROM valid WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY "timestamp", partition, "offset")
+), runs AS (
+  SELECT *, sum(opens::INTEGER) OVER w AS run
+  FROM gaps WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY "timestamp", partition, "offset")
+), hops AS (
+  SELECT *, coalesce(lag(lat) OVER w, lat) AS prev_lat, coalesce(lag(lon) OVER w, lon) AS prev_lon,
+         coalesce(lag(ts_ms) OVER w, ts_ms) AS prev_ts_ms,
+         min("timestamp") OVER (PARTITION BY user_id, traj_id, run) AS opened_at,
+         max("timestamp") OVER (PARTITION BY user_id, traj_id, run) AS last_at
+  FROM runs WINDOW w AS (PARTITION BY user_id, traj_id, run ORDER BY "timestamp", partition, "offset")
+), kept AS (
+  SELECT *, {HAVERSINE_SQL} AS distance_m FROM hops
+  WHERE (SELECT max("timestamp") FROM feed_messages) - last_at > INTERVAL 10 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY user_id, traj_id, run, ts_ms, prev_ts_ms ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT user_id, traj_id, opened_at::TIMESTAMP AS opened_at, last_at::TIMESTAMP AS last_at, count(*) AS n_segments, sum(distance_m) AS distance_m,
+       sum(greatest(ts_ms - prev_ts_ms, 0))::BIGINT AS duration_ms, max(ts_ms) AS last_ts_ms
+FROM kept GROUP BY ALL"""
