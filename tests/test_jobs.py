@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, compare_with_sql, data_dir
 from tests.helpers import equator_line, messages
 from trackhop.plans import archive as AR
 from trackhop.plans import jobs as J
 from trackhop.plans import store as S
+from trackhop.plans.store_sql import DAILY_INCREMENTAL_UPSERT_SQL
 from trackhop.sinks.feed import write_feed
-from trackhop.sinks.versioned import committed_versions, read_latest, write_version
+from trackhop.sinks import versioned
+from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_changes, write_version
 
 
 def test_feed_folder_round_trip(spark, tmp_dir):
@@ -77,14 +79,28 @@ def test_versions_commit_once(spark, tmp_dir):
     assert committed_versions(spark, tmp_dir) == [1]
 
 
+def test_changes_are_written_alone_and_folded_in(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_AFTER", 3)
+    table = {f"k{i:03d}": 0 for i in range(100)}
+    rows = lambda pairs: spark.createDataFrame(sorted(pairs.items()), "row_key string, n int")
+    write_version(rows(table), tmp_dir, 0)
+    for version in range(1, 6):
+        changed = {f"k{i:03d}": version for i in range(version * 20, version * 20 + 30)}
+        write_changes(rows(changed), tmp_dir, version)
+        write_changes(rows({"k000": 99}), tmp_dir, version)
+        table |= changed
+        assert dict(map(tuple, read_latest(spark, tmp_dir).collect())) == table
+        assert spark.read.parquet(version_path(tmp_dir, version, "changes")).count() == 30
+    assert committed_versions(spark, tmp_dir) == [0, 1, 2, 3, 4, 5]
+    assert spark.read.parquet(version_path(tmp_dir, 3)).count() == 100
+
+
 def test_daily_upsert_job_equals_one_pass(spark, tmp_dir):
     folder = data_dir("sf0.001")
     versions = J.run_daily_upsert(spark, folder, tmp_dir)
     assert versions[0] == 0 and versions == list(range(len(versions)))
     cols = list(S.READINGS_OUT)
-    got = read_latest(spark, tmp_dir).select(*cols).collect()
-    want = S.daily_incremental_upsert(spark, folder).select(*cols).collect()
-    assert_same_rows(got, want, cols)
+    compare_with_sql(read_latest(spark, tmp_dir).select(*cols), folder, DAILY_INCREMENTAL_UPSERT_SQL)
     # Re-running resumes after the last committed day and changes nothing.
     assert J.run_daily_upsert(spark, folder, tmp_dir) == versions
 
@@ -114,10 +130,10 @@ def test_daily_upsert_resumes_and_takes_late_days(spark, tmp_dir, monkeypatch):
     def failing(df, root, version):
         if version == 2:
             raise OSError("made up for the test")
-        return write_version(df, root, version)
+        return write_changes(df, root, version)
 
     with monkeypatch.context() as m:
-        m.setattr(J, "write_version", failing)
+        m.setattr(J, "write_changes", failing)
         with pytest.raises(OSError):
             J.run_daily_upsert(spark, f"{tmp_dir}/early", store)
     assert committed_versions(spark, store) == [0, 1]

@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import compare_with_sql, data_dir
 from trackhop.plans import report as R
 from trackhop.plans import report_sql as RQ
+from trackhop.plans import jobs as J
 from trackhop.plans import store as S
 from trackhop.plans import store_sql as SQ
 
@@ -35,7 +36,7 @@ CASES = [
     (S.readings_user_trajectories, SQ.READINGS_USER_TRAJECTORIES_SQL),
     (S.upsert_readings_store, SQ.UPSERT_READINGS_STORE_SQL),
     (S.upsert_segments_store, SQ.UPSERT_SEGMENTS_STORE_SQL),
-    (S.daily_incremental_upsert, SQ.DAILY_INCREMENTAL_UPSERT_SQL),
+    (J.daily_loaded_readings, SQ.DAILY_INCREMENTAL_UPSERT_SQL),
     (S.store_topic_delta, SQ.STORE_TOPIC_DELTA_SQL),
 ]
 

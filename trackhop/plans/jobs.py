@@ -19,7 +19,7 @@ from trackhop.plans import topic as T
 from trackhop.session import new_run_dir
 from trackhop.sinks.feed import as_messages, feed_folder_name, read_feed, stream_feed, write_feed
 from trackhop.sinks.keyed import write_keyed
-from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_version
+from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_changes, write_version
 from trackhop.sources.archive import PATH_RE
 from trackhop.sources.tables import feed_messages, stored_readings, stored_segments, track_files
 from trackhop.streaming.ingest import IngestRun, read_segments, start_ingest
@@ -123,17 +123,19 @@ def _run_upsert(old: DataFrame, new: DataFrame, store_root: str, batch_id: int)
     if batch_id not in done:
         if done and batch_id < done[-1]:
             raise ValueError(f"batch {batch_id} comes before the committed batch {done[-1]}")
-        latest = read_latest(spark, store_root)
-        write_version(upsert(old if latest is None else latest, new, "row_key", origin=None), store_root, batch_id)
+        if done:
+            write_changes(new, store_root, batch_id)
+        else:
+            write_version(upsert(old, new, "row_key", origin=None), store_root, batch_id)
     return committed_versions(spark, store_root)
 
 
 def run_readings_upsert(spark: SparkSession, folder: str, store_root: str, batch_id: int) -> list[int]:
     """Merge the topic's readings into the readings store as version ``batch_id`` of ``store_root``.
 
-    The first batch builds on the store in ``folder``, later ones on the latest
-    version, which stays readable. A batch id that is committed already changes
-    nothing. Returns the committed versions.
+    The first batch writes the store in ``folder`` with its rows merged in. Later
+    ones write their own rows only, and readers merge them. A batch id that is
+    committed already changes nothing. Returns the committed versions.
     """
     old = S.stored_readings_typed(spark, folder).select(*S.READINGS_OUT)
     return _run_upsert(old, S.new_readings(spark, folder), store_root, batch_id)
@@ -154,8 +156,8 @@ def run_user_backfill(spark: SparkSession, folder: str, store_root: str, version
 def run_daily_upsert(spark: SparkSession, folder: str, store_root: str) -> list[int]:
     """Load the topic into the readings store one UTC day at a time.
 
-    Version 0 is the store as it is. Each day not yet loaded is upserted onto
-    the latest version as the next one, and ``days`` below the store names each
+    Version 0 is the store as it is. The rows of each day not yet loaded are
+    written as the next one, and ``days`` below the store names each
     version's day and how many messages it had. A rerun resumes after the last
     committed day, and loads a day again if it has more messages by then. A day
     that lands after later ones is loaded too; where a later day has the same
@@ -173,10 +175,9 @@ def run_daily_upsert(spark: SparkSession, folder: str, store_root: str) -> list[
     for day in sorted(day for day, messages in landed.items() if messages > loaded.get(day, 0)):
         version = committed_versions(spark, store_root)[-1] + 1
         new = S.day_readings(S.daily_batches(spark, folder, [day, *(d for d in loaded if d > day)]))
-        merged = upsert(read_latest(spark, store_root), new, "row_key", origin=None)
         # The day is named first: it counts once its version is committed.
         spark.createDataFrame([(day, landed[day])], log_schema).write.mode("overwrite").parquet(version_path(log, version))
-        write_version(merged, store_root, version)
+        write_changes(new, store_root, version)
         loaded[day] = landed[day]
     return committed_versions(spark, store_root)
 

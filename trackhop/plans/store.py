@@ -72,7 +72,7 @@ def store_key_range(spark: SparkSession, folder: str, r: K.KeyRange = DEFAULT_RA
 
 
 def _first_key_part(df: DataFrame) -> str | None:
-    """Leading part of the smallest row key: one value, read from Parquet statistics."""
+    """Leading part of the smallest row key; only the key column is read."""
     row = df.agg(F.min("rowkey").alias("k")).first()
     return None if row is None or row["k"] is None else row["k"].split("|", 1)[0]
 
@@ -271,22 +271,6 @@ def day_readings(batch: DataFrame) -> DataFrame:
     return latest.select(reversed_time_key(F.col("user_id"), F.col("ts_ms")).alias("row_key"), *READINGS_OUT[1:])
 
 
-def daily_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings store after applying every day of the topic in date order.
-
-    Applying days one after another leaves, per row key, the row of the
-    latest day holding it. That is one aggregate ordered by (day, timestamp,
-    partition, offset), so the end state is computed in one pass here;
-    :func:`trackhop.plans.jobs.run_daily_upsert` commits the days one by one.
-    """
-    v = daily_batches(spark, folder)
-    latest = latest_per_key(
-        v, ["user_id", "ts_ms"], ["day", "timestamp", "partition", "offset"], ["traj_id", "lat", "lon", "alt"]
-    )
-    new = latest.select(reversed_time_key(F.col("user_id"), F.col("ts_ms")).alias("row_key"), *READINGS_OUT[1:])
-    return upsert(stored_readings_typed(spark, folder).select(*READINGS_OUT), new, "row_key").drop("origin")
-
-
 def store_topic_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Per row key of either side: store_only, topic_only, same or changed."""
     old = stored_readings_typed(spark, folder).alias("o")
