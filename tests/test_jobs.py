@@ -10,9 +10,11 @@ from tests.helpers import equator_line, messages
 from trackhop.plans import archive as AR
 from trackhop.plans import jobs as J
 from trackhop.plans import store as S
+from trackhop.plans.archive_sql import BULK_LOADED_READINGS_SQL
 from trackhop.plans.store_sql import DAILY_INCREMENTAL_UPSERT_SQL
 from trackhop.sinks.feed import write_feed
 from trackhop.sinks import versioned
+from trackhop.sinks.keyed import write_keyed
 from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_changes, write_version
 
 
@@ -79,6 +81,45 @@ def test_versions_commit_once(spark, tmp_dir):
     assert committed_versions(spark, tmp_dir) == [1]
 
 
+def test_bulk_load_under_user_and_time(spark, tmp_dir):
+    folder = data_dir("sf0.01")
+    out = J.bulk_load_archive_readings(spark, folder, tmp_dir)
+    compare_with_sql(out.drop("key_range"), folder, BULK_LOADED_READINGS_SQL)
+    spans = out.groupBy("key_range").agg(F.min(F.struct("user_id", "ts_ms")).alias("lo"), F.max(F.struct("user_id", "ts_ms")).alias("hi"), F.count("*").alias("n"))
+    spans = sorted(spans.collect())
+    assert [s.key_range for s in spans] == [0, 1, 2, 3, 4]
+    assert all(tuple(a.hi) < tuple(b.lo) for a, b in zip(spans, spans[1:]))
+    assert max(s.n for s in spans) < 1.5 * min(s.n for s in spans)
+    # A user's readings of one stretch of time lie in few of the files.
+    files = spark.read.parquet(f"{tmp_dir}/readings").groupBy(F.input_file_name().alias("f")).agg(*(f(c).alias(f"{n}_{c}") for c in ("user_id", "ts_ms") for n, f in (("lo", F.min), ("hi", F.max))))
+    hit = spans[2].lo
+    may_hold = [f for f in files.collect() if f.lo_user_id <= hit.user_id <= f.hi_user_id and f.lo_ts_ms <= hit.ts_ms <= f.hi_ts_ms]
+    assert 1 <= len(may_hold) <= 2 < files.count()
+    assert spark.read.parquet(f"{tmp_dir}/rejects").count() == AR.archive_rejects(spark, folder).count()
+    with pytest.raises(Exception):
+        J.bulk_load_archive_readings(spark, folder, tmp_dir)
+
+
+@pytest.mark.parametrize("users,rows", [(1, 5), (5, 1), (2, 3), (1, 400)])
+def test_no_key_range_is_empty(spark, tmp_dir, users, rows):
+    made = spark.range(users * rows).select(F.concat(F.lit("u"), F.col("id") % users).alias("user_id"), "id")
+    write_keyed(made, f"{tmp_dir}/t", ("user_id", "id"), 5)
+    assert spark.read.parquet(f"{tmp_dir}/t").select("key_range").distinct().count() == 5
+
+
+def test_archive_by_user_opens_only_the_folders_asked_for(spark, tmp_dir):
+    folder = data_dir("sf0.01")
+    J.run_archive_by_user(spark, folder, tmp_dir)
+    columns = ["position", "line", "user_id", "traj_id", "ts_ms"]
+    for bounds in ((1, 2), (None, None)):
+        got, want = (AR.archive_to_feed(spark, f, *bounds).select(columns).collect() for f in (tmp_dir, folder))
+        assert_same_rows(got, want, columns)
+    lines = AR.kept_lines(spark, tmp_dir, 1, 2)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(user_number" in plan
+    assert all("user_number=1/" in f or "user_number=2/" in f for f in (r[0] for r in lines.select(F.input_file_name()).distinct().collect()))
+
+
 def test_changes_are_written_alone_and_folded_in(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(versioned, "FOLD_AFTER", 3)
     table = {f"k{i:03d}": 0 for i in range(100)}

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from trackhop.session import checkpointed
+
 # Default bucket: one hour of the leading order column.
 DEFAULT_BUCKET_MS = 3_600_000
 _B = "_scan_bucket"
@@ -159,33 +161,22 @@ def running_max_before(
 def global_rank(df: DataFrame, order: Sequence[str], name: str, buckets: int | None = None) -> DataFrame:
     """Add ``name``: the rank from 1 of each row over the whole table in ``order``.
 
-    The leading order column is cut into ``buckets`` ranges at approximate
-    quantiles (one sampling pass; only the cut points reach the driver). Rows
-    are numbered within each range and shifted by the sizes of all earlier
-    ranges, so no single task holds the whole table. The per-range sizes are
-    one row per range, a bounded table that is broadcast.
+    The rows are computed once and written to the checkpoint folder, then once
+    more in ``buckets`` ranges of ``order``, each sorted. A row's rank is its place in its
+    range after the rows of all earlier ranges. So no task holds the whole table, and
+    many rows with one value of the leading column spread as well. The sizes of the
+    ranges are one row per range, a bounded table that is broadcast.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    order = list(order)
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    lead = "_rank_lead"
-    src = df.withColumn(lead, order_millis(df, order[0]).cast("double"))
-    # Ranges stay even however many there are: a cut is off by a tenth of a range at most.
-    cuts = src.approxQuantile(lead, [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else []
-    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
-    ranges = Bucketizer(splits=splits, inputCol=lead, outputCol=_B, handleInvalid="keep")
-    keyed = ranges.transform(src).withColumn(_B, F.coalesce(F.col(_B).cast("int"), F.lit(0))).repartitionById(len(splits), F.col(_B))
-    w = Window.partitionBy(_B).orderBy(*order)
-    numbered = keyed.withColumn("_rn", F.row_number().over(w))
-    sizes = numbered.groupBy(_B).agg(F.max("_rn").alias("_n"))
-    wb = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_B, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
-    out = numbered.join(F.broadcast(offsets), _B, "inner")
-    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop(
-        _B, "_rn", "_off", lead
-    )
+    rows = checkpointed(df)
+    ranges = rows.repartitionByRange(buckets, *order) if buckets else rows.repartitionByRange(*order)
+    # The id holds the number of the range in its upper bits and the place in it, from 0, in the lower 33.
+    placed = checkpointed(ranges.sortWithinPartitions(*order).withColumn(_B, F.monotonically_increasing_id()))
+    part, place = F.shiftright(_B, 33), F.col(_B).bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = placed.groupBy(part.alias("_range")).agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    out = placed.join(F.broadcast(offsets), part == F.col("_range"))
+    return out.select(*df.columns, (F.col("_off") + place + 1).cast("bigint").alias(name))
 
 
 def running_count(

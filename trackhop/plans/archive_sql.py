@@ -36,6 +36,11 @@ SELECT row_number() OVER (ORDER BY ts_ms, user_id, traj_id, path, line_no) AS po
        feed AS line, user_id, traj_id, ts_ms
 FROM kept"""
 
+# The readings of the bulk load; where its key ranges begin is open.
+BULK_LOADED_READINGS_SQL = ARCHIVE_LINES_SQL + """
+SELECT user_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key, user_id, traj_id, lat, lon, alt, ts_ms
+FROM kept QUALIFY row_number() OVER (PARTITION BY user_id, ts_ms ORDER BY traj_id DESC, path DESC, line_no DESC) = 1"""
+
 ARCHIVE_REJECTS_SQL = ARCHIVE_LINES_SQL + """
 SELECT path, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"""
 

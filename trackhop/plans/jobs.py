@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackhop.functions import utc_day
+from trackhop.functions import reversed_time_key, utc_day
+from trackhop.operators.readings import latest_per_key
 from trackhop.operators.upsert import upsert
 from trackhop.plans import archive as AR
 from trackhop.plans import history as H
 from trackhop.plans import maintenance as M
 from trackhop.plans import store as S
 from trackhop.plans import topic as T
-from trackhop.session import new_run_dir
+from trackhop.session import checkpointed, new_run_dir
 from trackhop.sinks.feed import as_messages, feed_folder_name, read_feed, stream_feed, write_feed
 from trackhop.sinks.keyed import write_keyed
 from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_changes, write_version
-from trackhop.sources.archive import PATH_RE
-from trackhop.sources.tables import feed_messages, stored_readings, stored_segments, track_files
+from trackhop.sources.archive import USER_FOLDER, user_number
+from trackhop.sources.tables import feed_messages, stored_readings, stored_segments, table_path, track_files
 from trackhop.streaming.ingest import IngestRun, read_segments, start_ingest
 
 
@@ -36,7 +37,7 @@ def run_topic_batch(spark: SparkSession, folder: str, out: str) -> dict[str, str
 
 def user_bounds(spark: SparkSession, folder: str) -> tuple[int, int]:
     """Smallest and greatest numeric user folder of the archive (paths only are read)."""
-    u = track_files(spark, folder).select(F.regexp_extract("path", PATH_RE, 2).try_cast("bigint").alias("u"))
+    u = track_files(spark, folder).select(user_number("path").alias("u"))
     row = u.agg(F.min("u").alias("lo"), F.max("u").alias("hi")).first()
     return int(row["lo"]), int(row["hi"])
 
@@ -81,6 +82,36 @@ def compact_segments_store(spark: SparkSession, folder: str, path: str | None =
     return spark.read.parquet(path).select(*typed.columns, F.col("key_range").cast("int"))
 
 
+def bulk_load_archive_readings(spark: SparkSession, folder: str, out: str | None = None, ranges: int = 5) -> DataFrame:
+    """Load the whole archive into a new readings table keyed by user and time, in ``ranges`` key ranges.
+
+    Writes ``readings`` and ``rejects`` (lines set aside, with a reason) below ``out``, a fresh
+    folder below the checkpoint root when not given, failing if they exist. Returns the
+    readings as read back. Bounds on both ``user_id`` and ``ts_ms`` let a read skip files.
+    """
+    out = out or new_run_dir(spark, "archive-readings")
+    parsed = checkpointed(AR.parsed_lines(spark, folder))
+    kept = parsed.where("reason IS NULL")
+    latest = latest_per_key(kept, ["user_id", "ts_ms"], ["traj_id", "path", "line_no"], ["traj_id", "lat", "lon", "alt"])
+    readings = latest.select(reversed_time_key(F.col("user_id"), F.col("ts_ms")).alias("row_key"), *S.READINGS_OUT[1:])
+    write_keyed(checkpointed(readings), f"{out}/readings", ("user_id", "ts_ms"), ranges)
+    rejected = parsed.where("reason IS NOT NULL").select("path", "line_no", "line", "reason")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/readings").select(*S.READINGS_OUT, F.col("key_range").cast("int"))
+
+
+def run_archive_by_user(spark: SparkSession, folder: str, out: str) -> str:
+    """Copy the track-file table into ``out`` with a folder for each user.
+
+    Archive jobs on ``out`` then open only the folders of the users they are asked for.
+    """
+    path = table_path(out, "track_files")
+    files = track_files(spark, folder).withColumn(USER_FOLDER, user_number("path"))
+    # A user with many files is written by several tasks.
+    files.repartitionByRange(USER_FOLDER, "path").write.mode("errorifexists").partitionBy(USER_FOLDER).parquet(path)
+    return path
+
+
 def feed_files_stream_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segments from a stream of feed files: the archive's feed, read as it lands."""
     root = new_run_dir(spark, "feed-stream")

@@ -9,7 +9,7 @@ table that holds each file's path and content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackhop.functions import strip_ws
@@ -17,6 +17,8 @@ from trackhop.functions import strip_ws
 HEADER_LINES = 6
 # Path layout of a track file, relative to the archive root.
 PATH_RE = r"(^|/)archive/([^/]+)/Trajectory/([^/]+)$"
+# Partition column of a track-file table with a folder for each user.
+USER_FOLDER = "user_number"
 
 
 def user_folder_glob(first: int, last: int) -> str:
@@ -38,9 +40,17 @@ def read_archive_files(
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
-def in_user_range(path_col: str, first: int | None, last: int | None):
-    """Predicate: the user folder of ``path_col``, read as a number, lies in [first, last]."""
-    user = F.regexp_extract(F.col(path_col), PATH_RE, 2).try_cast("bigint")
+def user_number(path_col: str) -> Column:
+    """The user folder of a track file's path, as a number."""
+    return F.regexp_extract(F.col(path_col), PATH_RE, 2).try_cast("bigint")
+
+
+def in_user_range(files: DataFrame, first: int | None, last: int | None) -> Column:
+    """Predicate: a file's user, as a number, lies in [first, last].
+
+    In a table with a folder for each user, other folders are then not opened.
+    """
+    user = F.col(USER_FOLDER) if USER_FOLDER in files.columns else user_number("path")
     pred = F.lit(True)
     if first is not None:
         pred = pred & (user >= F.lit(first))
@@ -59,7 +69,7 @@ def archive_lines(files: DataFrame, first: int | None = None, last: int | None =
     """
     f = files.filter(F.col("path").rlike(PATH_RE))
     if first is not None or last is not None:
-        f = f.filter(in_user_range("path", first, last))
+        f = f.filter(in_user_range(files, first, last))
     exploded = f.select(
         "path",
         F.regexp_extract("path", PATH_RE, 2).alias("user_id"),
