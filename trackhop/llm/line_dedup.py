@@ -50,9 +50,17 @@ def probed_segments(line: Column, edits: int) -> list[Column]:
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each of the counted letters occurs, modulo 16, in four bits each."""
-    count = lambda c: (F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(F.lit(15)).cast("long")
-    return reduce(Column.bitwiseOR, (F.shiftleft(count(c), 4 * i) for i, c in enumerate(COUNTED_LETTERS)))
+    """How often each of the counted letters occurs, modulo 16, in four bits each.
+
+    Letters are taken out one after the other, so each count reads a shorter text.
+    """
+    digits = []
+    for i, letter in enumerate(COUNTED_LETTERS):
+        rest = F.replace(line, F.lit(letter))
+        count = (F.octet_length(line) - F.octet_length(rest)).bitwiseAND(F.lit(15)).cast("long")
+        digits.append(F.shiftleft(count, 4 * i))
+        line = rest
+    return reduce(Column.bitwiseOR, digits)
 
 
 def _letters_apart(a: Column, b: Column) -> Column:
