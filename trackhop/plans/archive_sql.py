@@ -100,3 +100,12 @@ SELECT traj_id || '|' || CAST(9223372036854775807 - ts_ms AS VARCHAR) AS row_key
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, traj_id, ts_ms, prev_ts_ms ORDER BY position DESC) AS rn
       FROM paired)
 WHERE rn = 1"""
+
+TOPIC_TO_ARCHIVE_SQL = f"""
+WITH archived AS ({ARCHIVE_LINES_SQL} SELECT user_id, traj_id, ts_ms FROM kept),
+sent AS ({PARSED_MESSAGES_SQL}
+  SELECT DISTINCT user_id, traj_id, ts_ms, concat_ws(',', {", ".join(field_sql(i) for i in range(2, 9))}) AS line FROM valid
+)
+SELECT user_id, traj_id, 6 + row_number() OVER (PARTITION BY user_id, traj_id ORDER BY ts_ms, line) AS line_no, line, ts_ms
+FROM sent ANTI JOIN archived USING (user_id, traj_id, ts_ms)
+WHERE regexp_full_match(user_id, '[0-9]+') AND regexp_full_match(traj_id, '[0-9]{{14}}')"""

@@ -6,11 +6,14 @@ functions in the other plan modules return the same results as DataFrames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackhop.functions import reversed_time_key, utc_day
-from trackhop.operators.readings import latest_per_key
+from trackhop.functions import field, reversed_time_key, split_fields, utc_day
+from trackhop.operators.readings import MESSAGE_ID, latest_per_key
+from trackhop.operators.scan import rank_within
 from trackhop.operators.upsert import upsert
 from trackhop.plans import archive as AR
 from trackhop.plans import history as H
@@ -18,10 +21,12 @@ from trackhop.plans import maintenance as M
 from trackhop.plans import store as S
 from trackhop.plans import topic as T
 from trackhop.session import checkpointed, new_run_dir
+from trackhop.sinks.archive import write_track_files
 from trackhop.sinks.feed import as_messages, feed_folder_name, read_feed, stream_feed, write_feed
+from trackhop.sinks.kafka import publish_topic
 from trackhop.sinks.keyed import write_keyed
 from trackhop.sinks.versioned import committed_versions, read_latest, version_path, write_changes, write_version
-from trackhop.sources.archive import USER_FOLDER, user_number
+from trackhop.sources.archive import HEADER_LINES, USER_FOLDER, user_number
 from trackhop.sources.tables import feed_messages, stored_readings, stored_segments, table_path, track_files
 from trackhop.streaming.ingest import IngestRun, read_segments, start_ingest
 
@@ -100,6 +105,49 @@ def bulk_load_archive_readings(spark: SparkSession, folder: str, out: str | None
     return spark.read.parquet(f"{out}/readings").select(*S.READINGS_OUT, F.col("key_range").cast("int"))
 
 
+def unarchived_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct valid messages whose fix no archive file has, with the ``reason`` why one can't become a file's line."""
+    fix = [*T.BY, "ts_ms"]
+    archived = AR.kept_lines(spark, folder).select(*fix).distinct()
+    reason = F.when(~F.col("user_id").rlike(r"\A[0-9]+\z"), "user_is_no_folder").when(
+        ~F.col("traj_id").rlike(r"\A[0-9]{14}\z"), "trajectory_is_no_file_name"
+    )
+    return T.distinct_valid(spark, folder).join(archived, fix, "left_anti").withColumn("reason", reason)
+
+
+def topic_to_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Save the fixes that only the topic holds as new track files; returns their lines.
+
+    Writes the files below ``out`` (a fresh folder below the checkpoint root when not
+    given) as ``archive/<user>/Trajectory/<file>``, one for each trajectory, and
+    leaves files that are there unchanged. A folder of this run's own beside them
+    lists the new files in ``saved`` and, with a reason, the messages that fit no
+    file in ``set_aside``.
+    """
+    out = out or new_run_dir(spark, "saved-tracks")
+    run = uuid.uuid4().hex[:12]
+    missing = checkpointed(unarchived_fixes(spark, folder))
+    aside = missing.where("reason IS NOT NULL").select(*MESSAGE_ID, "line", "reason")
+    aside.write.parquet(f"{out}/run-{run}/set_aside")
+    fields = split_fields(F.col("line"))
+    line = F.concat_ws(",", *(field(fields, i) for i in range(2, 9)))
+    fixes = missing.where("reason IS NULL").select(*T.BY, line.alias("line"), "ts_ms").distinct()
+    ranked = rank_within(fixes, T.BY, ("ts_ms", "line"), "place")
+    lines = checkpointed(ranked.select(*T.BY, (F.col("place") + HEADER_LINES).alias("line_no"), "line", "ts_ms"))
+    write_track_files(lines, out, run).write.parquet(f"{out}/run-{run}/saved")
+    return lines
+
+
+def publish_archive(spark: SparkSession, folder: str, servers: str, topic: str) -> None:
+    """Publish the archive's kept lines to a Kafka topic, keyed by trajectory and in time order."""
+    publish_topic(AR.archive_to_topic(spark, folder), servers, topic)
+
+
+def publish_rekeyed(spark: SparkSession, folder: str, servers: str, topic: str) -> None:
+    """Publish the landed topic's valid readings to another topic, keyed by trajectory."""
+    publish_topic(T.rekey_topic(spark, folder), servers, topic)
+
+
 def run_archive_by_user(spark: SparkSession, folder: str, out: str) -> str:
     """Copy the track-file table into ``out`` with a folder for each user.
 
