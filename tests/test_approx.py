@@ -72,3 +72,13 @@ def test_segment_distance_quantiles(spark, scale):
 def test_estimates_shuffle_no_messages(spark, query):
     plan = query(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_heavy_keys_among_many_light_ones(spark, tmp_dir):
+    # More light keys than the sketch tracks; no key counts as one.
+    n = 60_000
+    heavy = F.when(F.col("id") % 10 == 0, "-").when(F.col("id") % 10 == 1, F.lit(None)).otherwise(F.concat(F.lit("k"), "id"))
+    rows = spark.range(n).select(heavy.cast("binary").alias("key"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    rows.union(rows).write.parquet(f"{tmp_dir}/feed_messages.parquet")
+    found = {r["key"]: r["approx_messages"] for r in T.approx_heavy_keys(spark, tmp_dir).collect()}
+    assert set(found) == {"-", None} and all(abs(c - n // 10) <= n // 1000 for c in found.values())

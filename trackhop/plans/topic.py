@@ -28,6 +28,8 @@ from trackhop.operators.segments import (
 from trackhop.sources.tables import feed_messages
 
 BY = list(BY_USER_TRAJ)
+# Keys that the sketch of frequent ones keeps at a time; its error falls with them.
+TRACKED_KEYS = 10_000
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,21 +236,15 @@ def same_second_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: landed rows, distinct messages, relanded rows, resent lines."""
-    m = feed_messages(spark, folder)
-    rows = m.groupBy("partition").agg(F.count(F.lit(1)).alias("n_rows"))
-    msgs = distinct_messages(m.select("topic", "partition", "offset", "key", "value"))
-    per_line = msgs.filter(F.col("value").isNotNull()).groupBy("partition", "key", "value").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    resent = per_line.groupBy("partition").agg(F.sum(F.col("_n") - 1).alias("n_resent"))
-    counts = msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("n_messages"))
-    out = rows.join(counts, "partition", "left").join(resent, "partition", "left")
-    return out.select(
-        "partition",
-        "n_rows",
-        F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
-        (F.col("n_rows") - F.coalesce("n_messages", F.lit(0))).alias("n_relanded"),
-        F.coalesce("n_resent", F.lit(0)).cast("bigint").alias("n_resent"),
+    line = F.struct("key", "value").alias("line")
+    messages = feed_messages(spark, folder).groupBy(*MESSAGE_ID).agg(F.count("*").alias("n_rows"), F.any_value(line).alias("line"))
+    lines = messages.groupBy("partition", "line").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_messages"))
+    resent = F.when(F.col("line.value").isNotNull(), F.col("n_messages") - 1).otherwise(0)
+    return lines.groupBy("partition").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_messages").alias("n_messages"),
+        F.sum(F.col("n_rows") - F.col("n_messages")).alias("n_relanded"),
+        F.sum(resent).alias("n_resent"),
     )
 
 
@@ -277,17 +273,16 @@ def message_key_skew(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str, min_share: float = 0.0075) -> DataFrame:
-    """Keys holding at least ``min_share`` of the messages, with their counts.
+    """Keys holding about ``min_share`` of the messages or more, with estimated counts.
 
-    The counts come from one aggregation that combines per task before the
-    shuffle, so a hot key costs one partial row per task; the threshold sits
-    between the 0.5% a light key may not reach and the 1% a heavy key has.
+    One sketch of frequent items reads the messages once. Its counts are off by
+    less than 0.1% of all messages, however many keys there are.
     """
-    counts = _key_counts(spark, folder)
-    total = counts.agg(F.sum("n_messages").alias("_total"))
-    out = _with_total(counts, total)
-    return out.filter(F.col("n_messages") >= F.col("_total") * F.lit(min_share)).select(
-        "key", F.col("n_messages").alias("approx_messages")
+    messages = distinct_messages(feed_messages(spark, folder).select(*MESSAGE_ID, "key"))
+    top = F.call_function("approx_top_k", decode_utf8(F.col("key")), F.lit(int(1 / min_share) + 1), F.lit(TRACKED_KEYS))
+    found = messages.agg(top.alias("top"), F.count("*").alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * min_share).select(
+        F.col("item").alias("key"), F.col("count").alias("approx_messages")
     )
 
 
