@@ -77,6 +77,11 @@ def test_encounters_at_the_limits(spark, topic):
     assert [tuple(r)[:2] for r in MO.user_encounters(spark, folder, 0.0, 301_000).orderBy("user_a").collect()] == [("a", "b"), ("b", "c")]
 
 
+def test_encounters_send_no_readings_through_the_driver(spark):
+    plan = MO.user_encounters(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_tiles_add_up(spark):
     tiles = MO.heat_map_tiles(spark, data_dir("odd"), deepest=5)
     per_zoom = {r.zoom: r.n for r in tiles.groupBy("zoom").agg(F.sum("n_readings").alias("n")).collect()}

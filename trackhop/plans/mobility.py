@@ -92,6 +92,7 @@ def user_encounters(spark: SparkSession, folder: str, radius_m: float = 100.0, a
 
     Readings meet in cells of space and time, so neither a user nor a place
     gathers in one task. Contacts are summed up per pair and day where they are found.
+    Cells multiply the rows, which size estimates don't see, so neither side may be broadcast.
     """
     readings = T.valid_readings(spark, folder).select("user_id", "ts_ms", "lat", "lon").distinct()
     readings = checkpointed(readings)
@@ -99,7 +100,7 @@ def user_encounters(spark: SparkSession, folder: str, radius_m: float = 100.0, a
     reading = F.struct("user_id", "ts_ms", "lat", "lon")
     a = in_cells_around(readings, axes).select(*axes, reading.alias("a"))
     b = in_cell(readings, axes).select(*axes, reading.alias("b"))
-    met = a.join(b, list(axes)).where("a.user_id < b.user_id").where(F.abs(F.col("a.ts_ms") - F.col("b.ts_ms")) <= apart_ms)
+    met = a.join(b.hint("merge"), list(axes)).where("a.user_id < b.user_id").where(F.abs(F.col("a.ts_ms") - F.col("b.ts_ms")) <= apart_ms)
     distance = haversine_m(*(F.col(c) for c in ("a.lat", "a.lon", "b.lat", "b.lon")))
     contacts = met.withColumn("distance_m", distance).where(F.round("distance_m", 3) <= radius_m)
     days = F.array(utc_day(F.col("a.ts_ms")), utc_day(F.col("b.ts_ms")))
