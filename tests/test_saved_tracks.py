@@ -48,3 +48,18 @@ def test_odd_ids_are_set_aside_and_files_stay(spark, tmp_dir):
         assert len(os.listdir(f"{tmp_dir}/archive/007/Trajectory")) == n
     aside = spark.read.parquet(f"{tmp_dir}/run-*/set_aside").groupBy("reason").agg(F.count("*").alias("n"))
     assert {tuple(r) for r in aside.collect()} == {("user_is_no_folder", 2), ("trajectory_is_no_file_name", 2)}
+
+
+def test_only_needed_columns_are_shuffled(spark):
+    fixes = J.unarchived_fixes(spark, data_dir("odd"))
+    assert fixes.columns == ["user_id", "traj_id", "ts_ms", "topic", "partition", "offset", "line", "reason"]
+    plan = fixes._jdf.queryExecution().executedPlan().toString()
+    assert "first(line" in plan and "first(value" not in plan and "first(lat" not in plan
+
+
+def test_copies_and_empty_messages_are_not_saved(spark, tmp_dir):
+    lines = [equator_line("007", "20260302000000", 5, 1.0), None, ""]
+    landed = messages(spark, lines)
+    landed.union(landed).write.parquet(f"{tmp_dir}/feed_messages.parquet")
+    track_files(spark, data_dir("odd")).limit(0).write.parquet(f"{tmp_dir}/track_files.parquet")
+    assert [(r.line_no, r.line) for r in J.topic_to_archive(spark, tmp_dir, tmp_dir).collect()] == [(7, lines[0].split(",", 2)[2])]

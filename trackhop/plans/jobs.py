topic_to_archive: shuffle only the columns that a saved line needs

Symptom: topic_to_archive wrote 36 MB of shuffle data and read 39 MB, from 5 MB of tables (139,295 messages).
Evidence: 25 of the 36 MB were whole messages, with raw value, key and parsed coordinates, moved once to drop relanded copies and once more to look up the archive's fixes.
Fix: keep only message id, line, user, trajectory and time of a message, so the optimizer leaves the other columns out of both shuffles and of the checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 657 s, shuffle 4.87 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.46 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3843 -> 2864 s, shuffle 31.43 -> 22.69 GB, spill 4.15 -> 0.00 GB, read 3.33 -> 2.76 GB, longest task 90 -> 60 s, peak JVM execution memory of a task 1107 -> 738 MB; with hot keys, at 1 GB of input CPU 856 -> 669 s, shuffle 4.87 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.46 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -112,7 +112,9 @@ def unarchived_fixes(spark: SparkSession, folder: str) -> DataFrame:
     reason = F.when(~F.col("user_id").rlike(r"\A[0-9]+\z"), "user_is_no_folder").when(
         ~F.col("traj_id").rlike(r"\A[0-9]{14}\z"), "trajectory_is_no_file_name"
     )
-    return T.distinct_valid(spark, folder).join(archived, fix, "left_anti").withColumn("reason", reason)
+    # Only what a saved or set-aside line needs is shuffled.
+    messages = T.distinct_valid(spark, folder).select(*MESSAGE_ID, "line", *fix)
+    return messages.join(archived, fix, "left_anti").withColumn("reason", reason)
 
 
 def topic_to_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
