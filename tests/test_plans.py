@@ -44,6 +44,11 @@ def test_batch_plans_have_no_python(spark, fn):
         assert node not in p
 
 
+def test_each_field_of_a_line_is_parsed_once(spark):
+    p = _plan(topic.valid_readings(spark, data_dir("sf0.01")))
+    assert p.count("gettimestamp(") == 1 and p.count("RLIKE(") <= 5
+
+
 def test_pairing_parses_and_shuffles_the_input_once(spark):
     """Without broadcasts, the side table joins rows that stay where the first shuffle put them."""
     limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
